@@ -21,3 +21,49 @@ def prime_flags(df: DataFrame, col: str) -> DataFrame:
     ).otherwise(F.lit(False))
     flagged = values.withColumn("composite", has_divisor.cast("int"))
     return flagged.withColumn("is_prime", (F.col("n") >= 2) & (F.col("composite") == 0))
+
+
+def matrix_entries(entries: DataFrame, tag_col: str = "tag", row_col: str = "row_idx", col_col: str = "col_idx",
+                   value_col: str = "value", order_col: str = "entry_no") -> tuple[DataFrame, DataFrame]:
+    """Splits tagged entries into usable ``(tag, i, j, v, order)`` rows and a report.
+
+    Usable entries have tag exactly 'M' or 'N' and a non-null value.  The
+    report has one row: ``bad_tag`` and ``null_value`` counts.
+    """
+    good_tag = F.col(tag_col).isin("M", "N")
+    usable = entries.where(good_tag & F.col(value_col).isNotNull()).select(
+        F.col(tag_col).alias("tag"), F.col(row_col).alias("i"), F.col(col_col).alias("j"),
+        F.col(value_col).cast("double").alias("v"), F.col(order_col).alias("order"))
+    report = entries.agg(
+        F.sum(F.when(~F.coalesce(good_tag, F.lit(False)), 1).otherwise(0)).cast("bigint").alias("bad_tag"),
+        F.sum(F.when(F.coalesce(good_tag, F.lit(False)) & F.col(value_col).isNull(), 1).otherwise(0))
+        .cast("bigint").alias("null_value"),
+    ).fillna(0)
+    return usable, report
+
+
+def resolve_cells(cells: DataFrame, duplicates: str = "first") -> DataFrame:
+    """One value per (tag, i, j): the entry with the smallest order (``first``) or the ``sum``."""
+    if duplicates == "first":
+        agg = F.min_by("v", "order").alias("v")
+    elif duplicates == "sum":
+        agg = F.sum("v").alias("v")
+    else:
+        raise ValueError(f"unknown duplicates rule {duplicates!r}")
+    return cells.groupBy("tag", "i", "j").agg(agg)
+
+
+def matrix_multiply(cells: DataFrame, salts: int = 32) -> DataFrame:
+    """Sparse product ``(i, k, value)`` of resolved M and N cells; zero sums are omitted.
+
+    M(i, j) meets N(j, k) on the inner index j.  An inner index shared by many
+    cells (one hot block) is salted so its products spread over many tasks;
+    the sums are partial-aggregated per task before the final shuffle on (i, k).
+    """
+    from tessera.operators.skew import salted_join
+
+    m = cells.where(F.col("tag") == "M").select("i", "j", F.col("v").alias("mv"))
+    n = cells.where(F.col("tag") == "N").select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("v").alias("nv"))
+    pairs = salted_join(m, n, "j", spread_by="i", salts=salts)
+    sums = pairs.groupBy("i", "k").agg(F.sum(F.col("mv") * F.col("nv")).alias("value"))
+    return sums.where(F.col("value") != 0)
