@@ -163,13 +163,18 @@ def squared_distances(features: Sequence[str], centers: Sequence[Sequence[float]
 def nearest_center(points: DataFrame, features: Sequence[str], centers: Sequence[Sequence[float]]) -> DataFrame:
     """Adds ``center`` (index of the closest centre, ties to the lowest) and ``dist2``.
 
-    The centres are a short list of literals, so assignment is a projection
-    inside whole-stage code generation with no join and no Python.
+    The centres travel as one constant array inside the plan (no join, no
+    Python); being a single folded constant, they leave the generated code
+    unchanged from one Lloyd round to the next.
     """
-    d = squared_distances(features, centers)
-    best = F.least(*d) if len(d) > 1 else d[0]
-    return points.withColumn("dist2", best).withColumn(
-        "center", (F.array_position(F.array(*d), F.col("dist2")) - 1).cast("int"))
+    table = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
+    x = F.array(*[F.col(f).cast("double") for f in features])
+    dists = F.transform(table, lambda c: F.aggregate(
+        F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v))
+    return (points.withColumn("_d", dists)
+            .withColumn("dist2", F.array_min("_d"))
+            .withColumn("center", (F.array_position("_d", F.col("dist2")) - 1).cast("int"))
+            .drop("_d"))
 
 
 def lloyd_kmeans(points: DataFrame, features: Sequence[str], centers: Sequence[Sequence[float]],
@@ -187,13 +192,20 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], centers: Sequence[S
     rounds = 0
     for rounds in range(1, max_iter + 1):
         assigned = nearest_center(points, features, cur)
-        rows = assigned.groupBy("center").agg(F.count(F.lit(1)).alias("n"),
-                                              *[F.avg(F.col(f).cast("double")).alias(f) for f in features]).collect()
+        # One global aggregate of per-centre sums: partial sums per task, no shuffle by centre.
+        aggs = []
+        for c in range(len(cur)):
+            hit = F.col("center") == F.lit(c)
+            aggs.append(F.sum(hit.cast("long")).alias(f"n_{c}"))
+            aggs += [F.sum(F.when(hit, F.col(f).cast("double"))).alias(f"s_{c}_{i}") for i, f in enumerate(features)]
+        row = assigned.agg(*aggs).first()
         new = [list(c) for c in cur]
         counts = [0] * len(cur)
-        for r in rows:
-            new[r["center"]] = [float(r[f]) for f in features]
-            counts[r["center"]] = int(r["n"])
+        for c in range(len(cur)):
+            n = int(row[f"n_{c}"] or 0)
+            counts[c] = n
+            if n:
+                new[c] = [float(row[f"s_{c}_{i}"]) / n for i in range(len(features))]
         moved = sum((a - b) ** 2 for c0, c1 in zip(cur, new) for a, b in zip(c0, c1))
         cur = new
         if (stop_when_stable and moved == 0.0) or (not stop_when_stable and moved <= tol):

@@ -21,19 +21,23 @@ from tessera.sources.tables import read_table
 TRIP_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
 
-def parse_trip_time(col: str) -> Column:
-    """``M/d/yyyy H:mm`` text to ``timestamp_ntz``; NULL when it does not parse.
+TRIP_TIME_FORMAT = "M/d/yyyy H:mm"
 
-    Built from the matched parts with ``try_make_timestamp_ntz``, so no time
-    zone is involved and impossible dates give NULL.
-    """
+
+def trip_time_valid(col: str) -> Column:
+    """True when the text is ``M/d/yyyy H:mm`` and names a real date and time."""
     c = F.col(col)
+    return F.coalesce(c.rlike(TRIP_TIME) & F.try_to_timestamp(c, F.lit(TRIP_TIME_FORMAT)).isNotNull(),
+                      F.lit(False))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TRIP_TIME, i).try_cast("int")
 
-    return F.when(c.rlike(TRIP_TIME), F.try_make_timestamp_ntz(
-        part(3), part(1), part(2), part(4), part(5), F.lit(0)))
+def parse_trip_time(col: str) -> Column:
+    """``M/d/yyyy H:mm`` text to ``timestamp_ntz`` (no time zone involved); NULL when invalid.
+
+    The strict parse runs only behind the validity test, so bad text never
+    raises; filters should test :func:`trip_time_valid`, which is cheaper.
+    """
+    return F.when(trip_time_valid(col), F.to_timestamp_ntz(F.col(col), F.lit(TRIP_TIME_FORMAT)))
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def trip_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(src, dst)``: one edge per distinct trip."""
     return (_trips(spark, data_dir).select("trip_id", F.col("start_terminal").alias("src"),
                                            F.col("end_terminal").alias("dst"))
-            .dropDuplicates(["trip_id"]).select("src", "dst"))
+            .distinct().select("src", "dst"))
 
 
 def station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +73,16 @@ def validate_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     both terminals; quarantined rows keep ``trip_id``, ``source_file`` and a
     ``reason``.
     """
-    checked = trips.withColumns({"start_ts": parse_trip_time("start_date"), "end_ts": parse_trip_time("end_date")})
-    reason = (F.when(F.col("start_ts").isNull(), "bad start_date")
-              .when(F.col("end_ts").isNull(), "bad end_date")
+    reason = (F.when(~trip_time_valid("start_date"), "bad start_date")
+              .when(~trip_time_valid("end_date"), "bad end_date")
               .when(F.col("duration").isNull(), "missing duration")
               .when(F.col("duration") < 0, "negative duration")
               .when(F.col("start_terminal").isNull(), "missing start_terminal")
               .when(F.col("end_terminal").isNull(), "missing end_terminal"))
-    checked = checked.withColumn("reason", reason)
-    clean = checked.where(F.col("reason").isNull()).drop("reason")
+    checked = trips.withColumn("reason", reason)
+    clean = (checked.where(F.col("reason").isNull()).drop("reason")
+             .withColumns({"start_ts": F.to_timestamp_ntz("start_date", F.lit(TRIP_TIME_FORMAT)),
+                           "end_ts": F.to_timestamp_ntz("end_date", F.lit(TRIP_TIME_FORMAT))}))
     quarantine = checked.where(F.col("reason").isNotNull()).select("trip_id", "source_file", "reason")
     return clean, quarantine
 
@@ -89,7 +94,9 @@ def trip_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     doubles them.  Returns the clean table read back.
     """
     clean, quarantine = validate_trips(_trips(spark, data_dir))
-    clean = clean.dropDuplicates(["trip_id"]).select(
+    # Rows sharing a trip id are exact copies, so a distinct over whole rows
+    # (a hash aggregate on the row) keeps one row per trip id.
+    clean = clean.distinct().select(
         "trip_id", "duration", "start_ts", "start_station", "start_terminal", "end_ts", "end_station",
         "end_terminal", "bike_no", "subscriber_type", "zip_code", "source_file")
     base = out_dir or fresh_dir(spark, "trip-ingest")
@@ -230,8 +237,8 @@ def trip_duration_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secondary_sort_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per start year and month ('2014-3'), all durations as one ascending list."""
-    t = _trips(spark, data_dir).select(parse_trip_time("start_date").alias("ts"), "duration")
-    t = t.where(F.col("ts").isNotNull() & F.col("duration").isNotNull())
+    t = (_trips(spark, data_dir).where(trip_time_valid("start_date") & F.col("duration").isNotNull())
+         .select(F.to_timestamp_ntz("start_date", F.lit(TRIP_TIME_FORMAT)).alias("ts"), "duration"))
     keyed = t.select(F.concat(F.year("ts").cast("string"), F.lit("-"), F.month("ts").cast("string"))
                      .alias("month_key"), "duration")
     return keyed.groupBy("month_key").agg(F.sort_array(F.collect_list("duration")).alias("durations"))
