@@ -22,7 +22,7 @@ def ingest_lines(spark: SparkSession, landing_dir: str, table_dir: str | None =
     checkpoint_dir = checkpoint_dir or fresh_dir(spark, "landed-lines-checkpoint")
     stream = jobs.file_stream(spark, landing_dir, LINES_SCHEMA, files_per_batch=files_per_batch)
     jobs.land_parquet(stream.select(*COLUMNS), table_dir, checkpoint_dir).awaitTermination()
-    return spark.read.parquet(table_dir).select(*COLUMNS)
+    return spark.read.schema(LINES_SCHEMA).parquet(table_dir).select(*COLUMNS)
 
 
 def word_count_per_file(spark: SparkSession, landing_dir: str, out_dir: str | None = None,

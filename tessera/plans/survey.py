@@ -9,7 +9,7 @@ from tessera.functions.text import parse_int, parse_long
 from tessera.operators import ordering, relational
 from tessera.operators.text import date_part_count
 from tessera.session import fresh_dir
-from tessera.sources.sinks import csv_sink
+from tessera.sources.sinks import csv_sink, read_csv_text
 from tessera.sources.tables import read_table
 
 SURVEY_COLUMNS = [
@@ -30,16 +30,10 @@ def _benefits(df: DataFrame, prefix: str) -> DataFrame:
     return df.where(F.startswith(F.col("benefits"), F.lit(prefix)))
 
 
-def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A survey CSV with header names, every column text, quoted line breaks allowed."""
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').csv(path))
-
-
 def survey_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Saves the survey as CSV with a header (replacing earlier output) and reads it back."""
     path = csv_sink(_survey(spark, data_dir), out_dir or fresh_dir(spark, "survey-csv"), mode="overwrite")
-    return read_survey_csv(spark, path).select(*SURVEY_COLUMNS)
+    return read_csv_text(spark, path).select(*SURVEY_COLUMNS)
 
 
 def survey_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
