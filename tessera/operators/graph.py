@@ -28,6 +28,39 @@ class Graph:
     edges: DataFrame
 
 
+def graph_build(vertices: DataFrame, edges: DataFrame, id_col: str, src_col: str, dst_col: str) -> Graph:
+    """A graph from two tables: vertex ids renamed to ``id``, edge ends to ``src`` and ``dst``.
+
+    Other columns are kept; ids may be any orderable type (numbers or names).
+    """
+    v = vertices.withColumnRenamed(id_col, "id")
+    e = edges.withColumnRenamed(src_col, "src").withColumnRenamed(dst_col, "dst")
+    return Graph(v, e)
+
+
+def edge_weights(weights: DataFrame) -> DataFrame:
+    """PageRank edge weights: ``(src, dst, w, weight)`` with weight = 1 / outdeg(src)."""
+    out = weights.groupBy("src").agg(F.sum("w").alias("_out"))
+    return weights.join(out, "src").select("src", "dst", "w", (F.lit(1.0) / F.col("_out")).alias("weight"))
+
+
+def top_routes(edges: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most frequent (src, dst) pairs, ties by src then dst."""
+    from tessera.operators.ordering import top_k
+
+    pairs = collapse(edges).withColumnRenamed("w", "n_trips")
+    return top_k(pairs, [F.col("n_trips").desc(), F.col("src"), F.col("dst")], k)
+
+
+def degree_ratio(edges: DataFrame, k: int) -> DataFrame:
+    """The ``k`` vertices with the highest in/out degree ratio among those with both."""
+    from tessera.operators.ordering import top_k
+
+    both = in_degrees(edges).join(out_degrees(edges), "id")
+    ratio = both.withColumn("degree_ratio", F.col("in_degree") / F.col("out_degree"))
+    return top_k(ratio, [F.col("degree_ratio").desc(), F.col("id")], k)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Materialises ``df`` as a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)

@@ -94,3 +94,117 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 def join_using(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     return left.join(right, list(cols), how)
+
+
+def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Case-sensitive SQL ``LIKE``."""
+    return df.where(F.col(col).like(pattern))
+
+
+def group_mean(df: DataFrame, keys: Sequence[str], col: str, name: str = "mean") -> DataFrame:
+    """Mean per group, ignoring NULLs."""
+    return df.groupBy(*keys).agg(F.avg(col).alias(name))
+
+
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct tuples of ``cols`` (``DISTINCT a, b`` covers both columns)."""
+    return df.select(*cols).distinct()
+
+
+def drop_duplicates(df: DataFrame) -> DataFrame:
+    """Rows equal in every column count once."""
+    return df.distinct()
+
+
+def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
+    """One row: Pearson correlation and sample covariance over complete pairs.
+
+    The correlation is NULL (not an error) for fewer than two pairs or a
+    constant column.
+    """
+    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
+    return pairs.agg(F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys)).alias("pearson"),
+                     F.covar_samp(xs, ys).alias("covariance"))
+
+
+def secondary_sort(df: DataFrame, keys: Sequence[str], col: str, name: str = "values") -> DataFrame:
+    """All values of ``col`` per key as one ascending list, duplicates kept.
+
+    The list is the result itself, so each key's values meet in one task;
+    use :func:`secondary_sort_rows` when a key's values may not fit one row.
+    """
+    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(col)).alias(name))
+
+
+def secondary_sort_rows(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """The same order as rows: equal keys share a partition, sorted by key then value."""
+    return df.select(*keys, col).repartition(*keys).sortWithinPartitions(*keys, col)
+
+
+def group_concat(df: DataFrame, keys: Sequence[str], col: str, sep: str = ",", name: str = "joined") -> DataFrame:
+    """A group's strings sorted and joined with ``sep``, duplicates kept."""
+    return df.groupBy(*keys).agg(F.array_join(F.sort_array(F.collect_list(col)), sep).alias(name))
+
+
+def group_intersect(df: DataFrame, keys: Sequence[str], array_col: str, name: str = "common") -> DataFrame:
+    """Elements present in every array of the group (sorted, distinct).
+
+    Elements are exploded and counted per group; an element is common when
+    its count equals the number of rows in the group.  Work is aggregated
+    partially per task, so a large group never collects its arrays in one row.
+    """
+    rows = df.select(*keys, F.array_distinct(array_col).alias("_a")).withColumn("_row", F.monotonically_increasing_id())
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    elems = rows.select(*keys, F.explode("_a").alias("_e")).groupBy(*keys, "_e").agg(F.count(F.lit(1)).alias("_n"))
+    common = elems.join(sizes, list(keys)).where(F.col("_n") == F.col("_rows"))
+    found = common.groupBy(*keys).agg(F.sort_array(F.collect_list("_e")).alias(name))
+    return sizes.join(found, list(keys), "left").select(
+        *keys, F.coalesce(F.col(name), F.array().cast(df.schema[array_col].dataType)).alias(name))
+
+
+def join_inner(left: DataFrame, right: DataFrame, lkey: str, rkey: str, key_type: str | None = None) -> DataFrame:
+    """Inner equi-join; with ``key_type`` the left key is read as that type (bad text matches nothing)."""
+    lk = F.col(lkey).try_cast(key_type) if key_type else F.col(lkey)
+    return left.join(right, lk == right[rkey], "inner")
+
+
+def join_subsets(df: DataFrame, pred_a: Column, pred_b: Column, key: str, cols: Sequence[str],
+                 prefixes: tuple[str, str] = ("a_", "b_")) -> DataFrame:
+    """Every (row of subset A, row of subset B) pair sharing ``key``, with prefixed column names.
+
+    The output is the per-key product by definition; the equi-join lets AQE
+    split a key that holds many rows over several tasks.
+    """
+    a = df.where(pred_a).select(*[F.col(c).alias(prefixes[0] + c) for c in cols])
+    b = df.where(pred_b).select(*[F.col(c).alias(prefixes[1] + c) for c in cols])
+    return a.join(b, F.col(prefixes[0] + key) == F.col(prefixes[1] + key))
+
+
+def order_by(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Total order on the keys (a range-partitioned sort)."""
+    return df.orderBy(*keys)
+
+
+def preview(df: DataFrame, n: int, order: Sequence[Column | str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order`` when given (a bounded top-n)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def difference_ratio(a: str, b: str) -> tuple[Column, Column]:
+    """``a - b`` and the floating-point ratio ``a / b`` (NULL when b is 0)."""
+    return (F.col(a) - F.col(b)).alias(f"{a}_minus_{b}"), F.try_divide(F.col(a).cast("double"), F.col(b)).alias(
+        f"{a}_over_{b}")
+
+
+def string_index(df: DataFrame, col: str, name: str = "index") -> DataFrame:
+    """``(value, index)``: values numbered 0.. by descending frequency, ties by value.
+
+    Counting is distributed and numbering uses global positions, so the list
+    of distinct values never reaches the driver.
+    """
+    from tessera.operators.ordering import with_global_position
+
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = with_global_position(counts, [F.col("_n").desc(), F.col(col).asc()], "_pos")
+    return ranked.select(col, (F.col("_pos") - 1).cast("double").alias(name))

@@ -112,3 +112,11 @@ def name_part_prefix(col: Column | str, prefix: str) -> Column:
     parts = F.split(_col(col), "[ \\t\\n\\r\\f]+")
     p = prefix.lower()
     return F.coalesce(F.exists(parts, lambda x: F.startswith(F.lower(x), F.lit(p))), F.lit(False))
+
+
+def search_all(*predicates: Column) -> Column:
+    """AND of clauses over different fields."""
+    cond = F.lit(True)
+    for p in predicates:
+        cond = cond & p
+    return cond

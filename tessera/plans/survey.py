@@ -91,22 +91,11 @@ def survey_teen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.filter_between(df.where(F.col("age").isNotNull()), "age", 13, 20)
 
 
-def gender_index(df: DataFrame, col: str = "Gender") -> DataFrame:
-    """``(value, index)``: distinct values numbered 0.. by descending count, ties by text.
-
-    The counting is distributed and the numbering uses global positions, so no
-    list of distinct values has to reach the driver.
-    """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ordering.with_global_position(counts, [F.col("_n").desc(), F.col(col).asc()], "_pos")
-    return ranked.select(col, (F.col("_pos") - 1).cast("double").alias("gender_index"))
-
-
 def survey_gender_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation and sample covariance of integer age and the gender frequency index."""
     df = (_survey(spark, data_dir).select(parse_long("Age").alias("age"), "Gender")
           .where(F.col("age").isNotNull() & F.col("Gender").isNotNull()))
-    indexed = df.join(gender_index(df), "Gender")
+    indexed = df.join(relational.string_index(df, "Gender", "gender_index"), "Gender")
     x, y = F.col("age").cast("double"), F.col("gender_index")
     return indexed.agg(
         F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias("pearson"),

@@ -133,9 +133,7 @@ def trip_graph_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def top_routes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent (src, dst) pairs, ties by src then dst."""
-    pairs = graph.collapse(trip_edges(spark, data_dir)).withColumnRenamed("w", "n_trips")
-    best = ordering.top_k(pairs, [F.col("n_trips").desc(), F.col("src"), F.col("dst")], k)
-    return best.select("src", "dst", "n_trips", "rank")
+    return graph.top_routes(trip_edges(spark, data_dir), k).select("src", "dst", "n_trips", "rank")
 
 
 def station_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,10 +152,7 @@ def station_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_station_ratio(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Terminals with the highest in/out ratio among those with both; ties by id."""
-    e = trip_edges(spark, data_dir)
-    both = graph.in_degrees(e).join(graph.out_degrees(e), "id")
-    ratio = both.withColumn("degree_ratio", F.col("in_degree") / F.col("out_degree"))
-    best = ordering.top_k(ratio, [F.col("degree_ratio").desc(), F.col("id")], k)
+    best = graph.degree_ratio(trip_edges(spark, data_dir), k)
     return best.select("id", "in_degree", "out_degree", "degree_ratio", "rank")
 
 
@@ -173,9 +168,8 @@ def station_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station pair: number of edges and PageRank weight 1 / outdeg(src)."""
-    w = graph.collapse(station_graph_edges(spark, data_dir)).withColumnRenamed("w", "n_edges")
-    out = w.groupBy("src").agg(F.sum("n_edges").alias("_out"))
-    return w.join(out, "src").select("src", "dst", "n_edges", (F.lit(1.0) / F.col("_out")).alias("weight"))
+    w = graph.edge_weights(graph.collapse(station_graph_edges(spark, data_dir)))
+    return w.select("src", "dst", F.col("w").alias("n_edges"), "weight")
 
 
 def station_pagerank(spark: SparkSession, data_dir: str, reset: float = 0.15, tol: float = 0.01) -> DataFrame:

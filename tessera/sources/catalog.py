@@ -65,6 +65,13 @@ def load_delimited_files(spark: SparkSession, paths: str | Sequence[str], table:
     return rows
 
 
+def list_catalog(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """``(database, table, is_temporary)`` rows: SHOW DATABASES and SHOW TABLES together."""
+    dbs = [database] if database else [d.name for d in spark.catalog.listDatabases()]
+    rows = [(db, t.name, bool(t.isTemporary)) for db in dbs for t in spark.catalog.listTables(db)]
+    return spark.createDataFrame(rows, "database string, table string, is_temporary boolean")
+
+
 def insert_rows(spark: SparkSession, table: str, rows: Sequence[Sequence]) -> None:
     """Inserts literal rows given in column order, each value cast to its declared type."""
     if not rows:
