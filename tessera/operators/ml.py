@@ -215,13 +215,23 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], centers: Sequence[S
 
 def kmeans_fixed_point(points: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1,
                        max_refine: int = 500):
-    """MLlib k-means (k-means|| start, ``seed``), refined by Lloyd rounds to an exact fixed point.
+    """MLlib k-means (``seed``), refined by Lloyd rounds to an exact fixed point.
 
-    Returns ``(centers, counts)``; every point's nearest centre is then its own.
+    k-means|| starts first; when it yields fewer than ``k`` distinct centres or
+    an empty cluster (possible with a few far outliers), random starts with the
+    same seed are used instead.  Returns ``(centers, counts)``; every point's
+    nearest centre is then its own.
     """
-    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=100, tol=0.0).fit(assemble(points, features))
-    start = [list(map(float, c)) for c in model.clusterCenters()]
-    centers, counts, _ = lloyd_kmeans(points, features, start, max_iter=max_refine, stop_when_stable=True)
+    vectors = assemble(points, features)
+    centers, counts = [], []
+    for mode in ("k-means||", "random"):
+        model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=100, tol=0.0, initMode=mode).fit(vectors)
+        start = [list(map(float, c)) for c in model.clusterCenters()]
+        if len(start) < k:
+            continue
+        centers, counts, _ = lloyd_kmeans(points, features, start, max_iter=max_refine, stop_when_stable=True)
+        if min(counts) > 0:
+            break
     return centers, counts
 
 

@@ -167,3 +167,22 @@ d AS (SELECT p.record_id, c.center, (p.x0 - c.x0) ^ 2 + (p.x1 - c.x1) ^ 2 + (p.x
 r AS (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY dist2, center) AS rn FROM d)
 SELECT record_id, CAST(center AS INTEGER) AS center, dist2 FROM r WHERE rn = 1
 """
+
+
+def income_decision_tree_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, per-class and overall metrics and weighted F1 of the decision tree."""
+    return ml.binary_metrics(income_decision_tree(spark, data_dir))
+
+
+def income_random_forest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, per-class and overall metrics and weighted F1 of the random forest."""
+    return ml.binary_metrics(income_random_forest(spark, data_dir))
+
+
+def census_kmeans_centers(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1) -> DataFrame:
+    """Centres and sizes of the two-cluster k-means over the five numeric columns."""
+    pts, (centers, counts) = census_kmeans_model(spark, data_dir, k, seed)
+    pts.unpersist()
+    rows = [(i, *c, n) for i, (c, n) in enumerate(zip(centers, counts))]
+    cols = ", ".join(f"{f} double" for f in CLUSTER_FEATURES)
+    return spark.createDataFrame(rows, f"cluster int, {cols}, n_points bigint")

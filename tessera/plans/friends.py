@@ -73,3 +73,17 @@ FROM pairs p LEFT JOIN common c USING (user_a, user_b)
 MUTUAL_FRIENDS_SQL = f"""
 SELECT * FROM ({MUTUAL_FRIENDS_ALL_SQL}) WHERE n_mutual > 0
 """
+
+
+def friend_edge_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: malformed friend tokens and null friend lists in the raw lines."""
+    return friend_edges_with_report(spark, data_dir).report
+
+
+FRIEND_EDGE_REPORT_SQL = r"""
+WITH tok AS (SELECT unnest(regexp_split_to_array(friends, '[ \t\n\r\f]+')) AS t FROM friend_lists)
+SELECT CAST((SELECT count(*) FROM tok WHERE t <> '' AND NOT (regexp_full_match(t, '[0-9]+')
+                                                          AND TRY_CAST(t AS BIGINT) IS NOT NULL)) AS BIGINT)
+         AS malformed_tokens,
+       CAST((SELECT count(*) FROM friend_lists WHERE friends IS NULL) AS BIGINT) AS null_lists
+"""

@@ -38,3 +38,15 @@ SELECT i, k, value FROM p WHERE value <> 0
 
 MATRIX_MULTIPLY_SQL = _product_sql("arg_min(v, entry_no)")
 MATRIX_MULTIPLY_SUMMED_SQL = _product_sql("sum(v)")
+
+
+def matrix_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: entries ignored for a tag other than 'M'/'N' and for a missing value."""
+    return matrix_entries_with_report(spark, data_dir)[1]
+
+
+MATRIX_ENTRY_REPORT_SQL = """
+SELECT CAST(count(*) FILTER (WHERE tag IS NULL OR tag NOT IN ('M', 'N')) AS BIGINT) AS bad_tag,
+       CAST(count(*) FILTER (WHERE tag IN ('M', 'N') AND value IS NULL) AS BIGINT) AS null_value
+FROM matrix_entries
+"""

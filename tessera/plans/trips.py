@@ -362,3 +362,8 @@ SELECT n, CAST(CASE WHEN n >= 4 AND EXISTS (
           AS is_prime
 FROM v
 """
+
+
+def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip rows that fail validation, with trip id, source file and reason."""
+    return validate_trips(_trips(spark, data_dir))[1]

@@ -65,3 +65,8 @@ def vehicle_logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFram
         rows.append((c, "intercept", float(intercepts[c])))
         rows += [(c, f, float(matrix[c][i])) for i, f in enumerate(DIMENSIONS)]
     return spark.createDataFrame(rows, "class int, term string, value double")
+
+
+def vehicle_regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training RMSE, R squared, iteration count and objective history of the wheel-base model."""
+    return regression_summary(spark, data_dir)[0]

@@ -43,11 +43,19 @@ def test_classifiers_beat_the_majority(spark, data_root):
         assert acc >= 0.70 and acc > share
 
 
-def test_kmeans_is_a_fixed_point(spark, sf_small):
-    pts, (centers, counts) = census.census_kmeans_model(spark, sf_small)
-    assert min(counts) > 0
-    rows = census.census_kmeans(spark, sf_small).collect()
-    assert len(rows) == pts.count() and {r.cluster for r in rows} == {0, 1}
+def test_kmeans_is_a_fixed_point(spark, sf_small, sf_mid):
+    import numpy as np
+
+    for data in (sf_small, sf_mid):
+        pts, (centers, counts) = census.census_kmeans_model(spark, data)
+        assert len(centers) == 2 and min(counts) > 0
+        x = np.array([[float(r[f]) for f in census.CLUSTER_FEATURES] for r in pts.collect()])
+        c = np.array(centers)
+        lab = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1).argmin(1)
+        for k in range(2):
+            assert np.allclose(x[lab == k].mean(0), c[k], rtol=1e-6)
+        rows = census.census_kmeans(spark, data).collect()
+        assert len(rows) == len(x) and {r.cluster for r in rows} == {0, 1}
 
 
 def test_vehicle_models_have_all_terms(spark, sf_small):
