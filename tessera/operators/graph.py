@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -63,8 +63,7 @@ def degree_ratio(edges: DataFrame, k: int) -> DataFrame:
 
 def cut(df: DataFrame) -> DataFrame:
     """Materialises ``df`` as a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def edges_between_vertices(edges: DataFrame, vertices: DataFrame) -> DataFrame:

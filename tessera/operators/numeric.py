@@ -61,7 +61,10 @@ def matrix_multiply(cells: DataFrame, salts: int = 32) -> DataFrame:
     the sums are partial-aggregated per task before the final shuffle on (i, k).
     """
     from tessera.operators.skew import salted_join
+    from tessera.session import checkpoint
 
+    # Resolved once: the heavy-key scan and the product both read this checkpoint.
+    cells = checkpoint(cells)
     m = cells.where(F.col("tag") == "M").select("i", "j", F.col("v").alias("mv"))
     n = cells.where(F.col("tag") == "N").select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("v").alias("nv"))
     pairs = salted_join(m, n, "j", spread_by="i", salts=salts)

@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 
 
 def heavy_keys(df: DataFrame, key: str, share: float = 0.01, min_rows: int = 100_000) -> list:
-    """Keys holding more than ``max(share * rows, min_rows)`` rows (at most 1/share keys)."""
-    total = df.count()
+    """Keys holding more than ``max(share * rows, min_rows)`` rows (at most 1/share keys).
+
+    One aggregate gives the count per key (combined map-side); the total and
+    the heavy keys are both read from it.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    stats = counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("top")).first()
+    total, top = int(stats["total"] or 0), int(stats["top"] or 0)
     threshold = max(int(total * share), min_rows)
-    rows = df.groupBy(key).count().where(F.col("count") > threshold).select(key).collect()
-    return [r[0] for r in rows]
+    if top <= threshold:
+        return []
+    return [r[0] for r in counts.where(F.col("_n") > threshold).select(key).collect()]
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, salts: int = 32,

@@ -68,3 +68,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique name, for tables and views made by one call."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def checkpoint(df):
+    """Materialises ``df`` as a reliable checkpoint in the shared folder and returns it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
