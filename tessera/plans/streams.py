@@ -1,5 +1,8 @@
 """Streaming jobs over log files of corpus lines landing in a folder.
 
+Batches default to up to 1,000 files, which suits replaying a backlog; a
+smaller ``files_per_batch`` bounds the size of each batch for steady arrival.
+
 The folder holds one file per log file (columns ``source_file``, ``line_no``,
 ``value``, ``arrived_at``); files are taken in the order they land.
 """
@@ -16,7 +19,7 @@ COLUMNS = ["source_file", "line_no", "value", "arrived_at"]
 
 
 def ingest_lines(spark: SparkSession, landing_dir: str, table_dir: str | None = None,
-                 checkpoint_dir: str | None = None, files_per_batch: int = 64) -> DataFrame:
+                 checkpoint_dir: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """Lands every new file's lines in a Parquet table, exactly once, resuming from the checkpoint."""
     table_dir = table_dir or fresh_dir(spark, "landed-lines")
     checkpoint_dir = checkpoint_dir or fresh_dir(spark, "landed-lines-checkpoint")
@@ -26,7 +29,7 @@ def ingest_lines(spark: SparkSession, landing_dir: str, table_dir: str | None =
 
 
 def word_count_per_file(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
-                        checkpoint_dir: str | None = None, files_per_batch: int = 64) -> DataFrame:
+                        checkpoint_dir: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """Per-file word counts of a log stream, splitting at single spaces; returns all batches' rows."""
     out_dir = out_dir or fresh_dir(spark, "stream-word-count")
     checkpoint_dir = checkpoint_dir or fresh_dir(spark, "stream-word-count-checkpoint")
@@ -37,7 +40,7 @@ def word_count_per_file(spark: SparkSession, landing_dir: str, out_dir: str | No
 
 
 def words_by_length_per_file(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
-                             checkpoint_dir: str | None = None, files_per_batch: int = 64) -> DataFrame:
+                             checkpoint_dir: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """Per file of a log stream, the words of each length sorted and comma-joined."""
     out_dir = out_dir or fresh_dir(spark, "stream-words-by-length")
     checkpoint_dir = checkpoint_dir or fresh_dir(spark, "stream-words-by-length-checkpoint")
