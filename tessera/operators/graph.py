@@ -92,18 +92,58 @@ def degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def _degree_oriented(pairs: DataFrame) -> DataFrame:
+    """Undirected loop-free pairs ``(u, v)`` oriented ``(x, y)`` from lower to higher (degree, id)."""
+    deg = (pairs.select(F.explode(F.array("u", "v")).alias("id"))
+           .groupBy("id").agg(F.count(F.lit(1)).alias("deg")))
+    ranked = (pairs.join(deg.select(F.col("id").alias("u"), F.col("deg").alias("du")), "u")
+              .join(deg.select(F.col("id").alias("v"), F.col("deg").alias("dv")), "v"))
+    low_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
+    return ranked.select(F.when(low_first, F.col("u")).otherwise(F.col("v")).alias("x"),
+                         F.when(low_first, F.col("v")).otherwise(F.col("u")).alias("y"))
+
+
 def three_cycles(weights: DataFrame) -> DataFrame:
     """Every directed 3-cycle a->b->c->a over collapsed weights, with ``matches`` = product.
 
     Vertices may repeat through self-loops and each rotation is its own row.
-    The two-path join runs on collapsed pairs, so its size depends on the
-    number of distinct neighbours, not on the number of raw edges.
+    Cycles on three distinct vertices are found once, from their vertex of
+    lowest (degree, id): only pairs of higher-ranked neighbours are joined, so
+    the candidate count is O(m^1.5) however large a hub is.  Cycles through a
+    self-loop are a loop joined with a 2-cycle (or three times the same loop).
     """
-    ab = weights.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w_ab"))
-    bc = weights.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("w").alias("w_bc"))
-    ca = weights.select(F.col("src").alias("c"), F.col("dst").alias("a"), F.col("w").alias("w_ca"))
-    paths = ab.join(bc, "b").join(ca, ["c", "a"])
-    return paths.select("a", "b", "c", (F.col("w_ab") * F.col("w_bc") * F.col("w_ca")).alias("matches"))
+    w = weights.where(F.col("w") > 0).select("src", "dst", "w")
+    pairs = (w.where(F.col("src") != F.col("dst"))
+             .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct())
+    oriented = _degree_oriented(pairs)
+    wedges = (oriented.select("x", F.col("y").alias("p")).join(oriented.select("x", F.col("y").alias("q")), "x")
+              .where(F.col("p") != F.col("q")))
+
+    def weight(a: str, b: str, name: str) -> DataFrame:
+        return w.select(F.col("src").alias(a), F.col("dst").alias(b), F.col("w").alias(name))
+
+    # x -> p -> q -> x, with p, q ranked above x (both directions come from ordered wedges).
+    distinct = (wedges.join(weight("x", "p", "w1"), ["x", "p"])
+                .join(weight("p", "q", "w2"), ["p", "q"])
+                .join(weight("q", "x", "w3"), ["q", "x"])
+                .select("x", "p", "q", (F.col("w1") * F.col("w2") * F.col("w3")).alias("matches")))
+    loops = w.where(F.col("src") == F.col("dst")).select(F.col("src").alias("a"), F.col("w").alias("wl"))
+    two_cycles = (weight("a", "c", "w_ac").where(F.col("a") != F.col("c"))
+                  .join(weight("c", "a", "w_ca"), ["a", "c"]))
+    # a -> a -> c -> a: a loop at a and a 2-cycle between a and c.
+    with_loop = loops.join(two_cycles, "a").select(
+        F.col("a").alias("x"), F.col("a").alias("p"), F.col("c").alias("q"),
+        (F.col("wl") * F.col("w_ac") * F.col("w_ca")).alias("matches"))
+    all_loop = loops.select(F.col("a").alias("x"), F.col("a").alias("p"), F.col("a").alias("q"),
+                            (F.col("wl") * F.col("wl") * F.col("wl")).alias("matches"))
+    base = distinct.unionByName(with_loop)
+    rotations = F.explode(F.array(
+        F.struct(F.col("x").alias("a"), F.col("p").alias("b"), F.col("q").alias("c")),
+        F.struct(F.col("p").alias("a"), F.col("q").alias("b"), F.col("x").alias("c")),
+        F.struct(F.col("q").alias("a"), F.col("x").alias("b"), F.col("p").alias("c"))))
+    rotated = base.select(rotations.alias("r"), "matches").select("r.a", "r.b", "r.c", "matches")
+    return rotated.unionByName(all_loop.select(F.col("x").alias("a"), F.col("p").alias("b"),
+                                               F.col("q").alias("c"), "matches"))
 
 
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -111,26 +151,16 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     Loops and parallel edges are ignored.  Each undirected edge is oriented from
     the endpoint of lower (degree, id) to the higher one; wedges are built only
-    from a vertex's out-neighbours in that order, which bounds the wedge count
-    by O(m^1.5) even around hub vertices, and each triangle is found once.
+    from a vertex's higher-ranked neighbours, which bounds the wedge count by
+    O(m^1.5) even around hub vertices, and each triangle is found once.
     """
     und = (edges.where(F.col("src") != F.col("dst"))
            .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct())
-    deg = (und.select(F.explode(F.array("u", "v")).alias("id"))
-           .groupBy("id").agg(F.count(F.lit(1)).alias("deg")))
-    du = deg.select(F.col("id").alias("u"), F.col("deg").alias("du"))
-    dv = deg.select(F.col("id").alias("v"), F.col("deg").alias("dv"))
-    ranked = und.join(du, "u").join(dv, "v")
-    low_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
-    oriented = ranked.select(F.when(low_first, F.col("u")).otherwise(F.col("v")).alias("x"),
-                             F.when(low_first, F.col("v")).otherwise(F.col("u")).alias("y"),
-                             F.when(low_first, F.col("dv")).otherwise(F.col("du")).alias("dy"))
-    # Out-neighbour pairs (y1 before y2 in the order) of every x, closed by an oriented edge y1 -> y2.
-    o1 = oriented.select("x", F.col("y").alias("y1"), F.col("dy").alias("d1"))
-    o2 = oriented.select("x", F.col("y").alias("y2"), F.col("dy").alias("d2"))
-    before = (F.col("d1") < F.col("d2")) | ((F.col("d1") == F.col("d2")) & (F.col("y1") < F.col("y2")))
-    wedges = o1.join(o2, "x").where(before)
-    closing = oriented.select(F.col("x").alias("y1"), F.col("y").alias("y2"))
+    oriented = _degree_oriented(und)
+    wedges = (oriented.select("x", F.col("y").alias("y1")).join(oriented.select("x", F.col("y").alias("y2")), "x")
+              .where(F.col("y1") < F.col("y2")))
+    closing = (oriented.select(F.col("x").alias("y1"), F.col("y").alias("y2"))
+               .unionByName(oriented.select(F.col("y").alias("y1"), F.col("x").alias("y2"))))
     tri = wedges.join(closing, ["y1", "y2"], "left_semi")
     per_vertex = (tri.select(F.explode(F.array("x", "y1", "y2")).alias("id"))
                   .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))

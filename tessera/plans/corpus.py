@@ -72,7 +72,8 @@ def corpus_append(spark: SparkSession, data_dir: str, cut: dt.datetime | None =
     lines = _lines(spark, data_dir).select(*CORPUS_ORDER, "value")
     cut = cut or _default_cut(lines)
     path = out_dir or fresh_dir(spark, "corpus-append")
-    boundary = F.lit(cut).cast("timestamp_ntz")
+    # From text, so the wall-clock cut does not depend on any time zone.
+    boundary = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
     append_text(lines.where(F.col("arrived_at") < boundary), CORPUS_ORDER, path, seq=0)
     append_text(lines.where(~(F.col("arrived_at") < boundary)), CORPUS_ORDER, path, seq=1)
     return read_appended_text(spark, path)

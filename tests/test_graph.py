@@ -11,7 +11,7 @@ def _random_graph(seed=11, n=14, m=60):
     rnd = random.Random(seed)
     verts = list(range(1, n + 1))
     edges = [(rnd.choice(verts), rnd.choice(verts)) for _ in range(m)]
-    edges += [(1, 2), (2, 3), (3, 1), (1, 2), (4, 4)]
+    edges += [(1, 2), (2, 3), (3, 1), (1, 2), (4, 4), (4, 4), (4, 5), (5, 4), (6, 6), (7, 7), (7, 8)]
     edges.append((99, 1))  # an endpoint that is not a vertex
     return verts, edges
 
