@@ -192,20 +192,14 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], centers: Sequence[S
     rounds = 0
     for rounds in range(1, max_iter + 1):
         assigned = nearest_center(points, features, cur)
-        # One global aggregate of per-centre sums: partial sums per task, no shuffle by centre.
-        aggs = []
-        for c in range(len(cur)):
-            hit = F.col("center") == F.lit(c)
-            aggs.append(F.sum(hit.cast("long")).alias(f"n_{c}"))
-            aggs += [F.sum(F.when(hit, F.col(f).cast("double"))).alias(f"s_{c}_{i}") for i, f in enumerate(features)]
-        row = assigned.agg(*aggs).first()
+        # Partial aggregation leaves at most k rows per task to shuffle.
+        rows = assigned.groupBy("center").agg(F.count(F.lit(1)).alias("_n"),
+                                              *[F.avg(F.col(f).cast("double")).alias(f) for f in features]).collect()
         new = [list(c) for c in cur]
         counts = [0] * len(cur)
-        for c in range(len(cur)):
-            n = int(row[f"n_{c}"] or 0)
-            counts[c] = n
-            if n:
-                new[c] = [float(row[f"s_{c}_{i}"]) / n for i in range(len(features))]
+        for r in rows:
+            new[r["center"]] = [float(r[f]) for f in features]
+            counts[r["center"]] = int(r["_n"])
         moved = sum((a - b) ** 2 for c0, c1 in zip(cur, new) for a, b in zip(c0, c1))
         cur = new
         if (stop_when_stable and moved == 0.0) or (not stop_when_stable and moved <= tol):
