@@ -67,3 +67,35 @@ def test_vehicle_models_have_all_terms(spark, sf_small):
     summary, residuals = vehicles.regression_summary(spark, sf_small)
     assert {"rmse", "r2", "iterations"} <= {r.metric for r in summary.collect()}
     assert residuals.count() > 0
+
+
+def test_lloyd_job_matches_numpy(spark, sf_mid):
+    import numpy as np
+
+    pts = census._points(spark, sf_mid, census.FEATURES).orderBy("record_id").toPandas()
+    x = pts[census.FEATURES].to_numpy(dtype=float)
+    c = x[:10].copy()
+    for _ in range(100):
+        lab = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1).argmin(1)
+        new = np.array([x[lab == k].mean(0) if (lab == k).any() else c[k] for k in range(10)])
+        moved = ((new - c) ** 2).sum()
+        c = new
+        if moved <= 0.001:
+            break
+    counts = np.bincount(lab, minlength=10)
+    got = census.census_lloyd_kmeans(spark, sf_mid).orderBy("center").collect()
+    assert np.allclose([[r.age, r.education_num, r.hours_per_week] for r in got], c)
+    assert [r.n_points for r in got] == list(counts)
+
+
+def test_logistic_objective_is_near_the_best(spark, sf_mid):
+    from tessera.operators import ml
+
+    rows = vehicles._rows(spark, sf_mid)
+    fitted = {r.term: r.value for r in vehicles.vehicle_logistic_binomial(spark, sf_mid).collect()}
+    coef = [fitted[f] for f in vehicles.DIMENSIONS]
+    obj = ml.logistic_objective(rows, vehicles.DIMENSIONS, "doors_label", coef, fitted["intercept"], 0.3, 0.8)
+    best = ml.logistic(rows, vehicles.DIMENSIONS, "doors_label", "binomial", max_iter=1000)
+    best_obj = ml.logistic_objective(rows, vehicles.DIMENSIONS, "doors_label", list(best.coefficients),
+                                     best.intercept, 0.3, 0.8)
+    assert obj <= best_obj * 1.01 + 1e-12
