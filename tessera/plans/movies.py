@@ -66,16 +66,22 @@ def perfect_ratings(spark: SparkSession, data_dir: str, value: float = 5.0) -> D
 def top_rated_action_movies(spark: SparkSession, data_dir: str, k: int = 11, genre: str = "Action") -> DataFrame:
     """The ``k`` highest individual ratings of movies in ``genre``, with title and genres.
 
-    The movie list is filtered to the genre before the join, and the final
-    order-and-limit keeps only k rows per task.
+    Ratings are first counted per (movie, rating) with a map-side-combined
+    aggregate, so the join sees one row per movie and score, never a popular
+    movie's millions of rows.  The best groups are then expanded back into
+    individual ratings (at most ``k`` copies each) and the first ``k`` kept.
     """
     movies = (titles(spark, data_dir)
               .where(F.array_contains("genres", genre) & F.col("movie_id").rlike("^[+-]?[0-9]+$"))
               .select(F.col("movie_id").try_cast("bigint").alias("movie_id"), "title", "genres")
               .where(F.col("movie_id").isNotNull()))
-    rates = ratings(spark, data_dir).where(F.col("rating").isNotNull()).select("movie_id", "rating")
-    joined = rates.join(movies, "movie_id")
-    best = ordering.top_k(joined, [F.col("rating").desc(), F.col("movie_id")], k)
+    counted = (ratings(spark, data_dir).where(F.col("rating").isNotNull())
+               .groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("_n")))
+    joined = counted.join(movies, "movie_id")
+    order = [F.col("rating").desc(), F.col("movie_id")]
+    best_groups = joined.orderBy(*order).limit(k)
+    expanded = best_groups.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(F.col("_n"), F.lit(k)))))
+    best = ordering.top_k(expanded.drop("_n", "_copy"), order, k)
     return best.select("rank", "movie_id", "title", "rating", "genres")
 
 
