@@ -60,3 +60,21 @@ def test_socket_stream_is_built_without_connecting(spark):
     stream, query = jobs.socket_word_count(spark, "localhost", 9, "/nonexistent", "/nonexistent", start=False)
     assert stream.isStreaming and query is None
     assert stream.columns == ["value"]
+
+
+def test_stop_mid_stream_then_resume(spark, scratch):
+    import time
+
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    for name, (lines, t) in FILES.items():
+        _write_file(spark, landing, name, lines, t)
+    stream = jobs.file_stream(spark, landing, streams.LINES_SCHEMA, files_per_batch=1)
+    query = jobs.land_parquet(stream.select(*streams.COLUMNS), table, ckpt, once=False, interval="200 milliseconds")
+    deadline = time.time() + 60
+    while time.time() < deadline and not query.recentProgress:
+        time.sleep(0.2)
+    query.stop()
+    resumed = streams.ingest_lines(spark, landing, table, ckpt, files_per_batch=1)
+    assert resumed.count() == 8
+    assert resumed.groupBy("source_file", "line_no").count().where("count > 1").count() == 0
