@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, ordering
+from tessera.functions.text import year_month_key
+from tessera.operators import graph, ordering, relational
 from tessera.operators.numeric import prime_flags as prime_flag_rows
 from tessera.session import fresh_dir
 from tessera.sources.sinks import parquet_sink
@@ -233,9 +234,8 @@ def secondary_sort_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per start year and month ('2014-3'), all durations as one ascending list."""
     t = (_trips(spark, data_dir).where(trip_time_valid("start_date") & F.col("duration").isNotNull())
          .select(F.to_timestamp_ntz("start_date", F.lit(TRIP_TIME_FORMAT)).alias("ts"), "duration"))
-    keyed = t.select(F.concat(F.year("ts").cast("string"), F.lit("-"), F.month("ts").cast("string"))
-                     .alias("month_key"), "duration")
-    return keyed.groupBy("month_key").agg(F.sort_array(F.collect_list("duration")).alias("durations"))
+    keyed = t.select(year_month_key(F.year("ts"), F.month("ts")).alias("month_key"), "duration")
+    return relational.secondary_sort(keyed, ["month_key"], "duration", "durations")
 
 
 def prime_flags(spark: SparkSession, data_dir: str) -> DataFrame:

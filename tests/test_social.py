@@ -19,6 +19,7 @@ def test_mutual_friends_golden(spark):
 
 
 def test_one_sided_pairs_and_dirty_tokens(spark):
+    # Made-up lines with a junk token, a self id, a repeat, odd blanks and a null list.
     rows = [(1, "2  3 3 n/a 1 "), (2, "1 3"), (3, None), (1, "4"), (4, "1\t2"), (9, "")]
     parsed = social.parse_adjacency(_lines(spark, rows))
     edges = {(r.user_id, r.friend_id) for r in parsed.edges.collect()}
