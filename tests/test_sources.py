@@ -76,3 +76,15 @@ def test_keyed_upsert_latest_wins_and_is_idempotent(spark):
     split = keyed_upsert(keyed_upsert(None, df.where("ts >= 20"), ["user_id", "movie_id"], win),
                          df.where("ts < 20"), ["user_id", "movie_id"], win)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_jdbc_round_trip_keeps_nulls_and_long_text(spark):
+    from tessera.sources import jdbc
+
+    rows = [("a", 1), (None, None), ("", 3), ("x" * 5000, 4), ("b", 4)]
+    df = spark.createDataFrame(rows, "s string, n int")
+    url = "jdbc:derby:memory:tessera_test_nulls;create=true"
+    jdbc.jdbc_export(df, url, "T_NULLS")
+    back = jdbc.jdbc_import(spark, url, "T_NULLS", partition_column="n", partitions=3)
+    assert back.rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
