@@ -116,6 +116,7 @@ def census_kmeans_model(spark: SparkSession, data_dir: str, k: int = 2, seed: in
 def census_kmeans(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1) -> DataFrame:
     """Each row's cluster under two-cluster k-means (a fixed point of Lloyd's rule)."""
     pts, (centers, _) = census_kmeans_model(spark, data_dir, k, seed)
+    pts.unpersist()
     return ml.nearest_center(pts, CLUSTER_FEATURES, centers).select("record_id", F.col("center").alias("cluster"))
 
 
