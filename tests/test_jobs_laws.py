@@ -99,3 +99,76 @@ def test_logistic_objective_is_near_the_best(spark, sf_mid):
     best_obj = ml.logistic_objective(rows, vehicles.DIMENSIONS, "doors_label", list(best.coefficients),
                                      best.intercept, 0.3, 0.8)
     assert obj <= best_obj * 1.01 + 1e-12
+
+
+def test_pagerank_within_three_percent_of_fixed_point(spark, sf_mid):
+    import numpy as np
+
+    ids = sorted(r.id for r in trips.station_ids(spark, sf_mid).collect())
+    idx = {v: i for i, v in enumerate(ids)}
+    w = trips.graph.collapse(trips.station_graph_edges(spark, sf_mid)).collect()
+    out = np.zeros(len(ids))
+    for r in w:
+        out[idx[r.src]] += r.w
+    r_vec = np.ones(len(ids))
+    for _ in range(1000):
+        nxt = np.full(len(ids), 0.15)
+        for e in w:
+            nxt[idx[e.dst]] += 0.85 * r_vec[idx[e.src]] * e.w / out[idx[e.src]]
+        if np.max(np.abs(nxt - r_vec)) < 1e-12:
+            r_vec = nxt
+            break
+        r_vec = nxt
+    fixed = r_vec * len(ids) / r_vec.sum()
+    got = {r.id: r.pagerank for r in trips.station_pagerank(spark, sf_mid).collect()}
+    assert all(abs(got[v] - fixed[idx[v]]) <= 0.03 * fixed[idx[v]] for v in ids)
+
+
+def test_label_propagation_matches_brute_force_on_tables(spark, sf_small):
+    ids = [r.id for r in trips.station_ids(spark, sf_small).collect()]
+    edges = [(r.src, r.dst) for r in trips.station_graph_edges(spark, sf_small).collect() if r.src != r.dst]
+    labels = {v: v for v in ids}
+    for _ in range(5):
+        votes = {v: Counter() for v in ids}
+        for s, d in edges:
+            votes[d][labels[s]] += 1
+            votes[s][labels[d]] += 1
+        labels = {v: (min(votes[v], key=lambda lab: (-votes[v][lab], lab)) if votes[v] else labels[v]) for v in ids}
+    got = {r.id: r.label for r in trips.station_label_propagation(spark, sf_small).collect()}
+    assert got == labels
+
+
+def test_bfs_paths_match_brute_force_on_tables(spark, sf_small):
+    from collections import deque
+
+    stations = spark.read.parquet(f"{sf_small}/dock_stations.parquet").collect()
+    small = {r.station_id for r in stations if r.dockcount < 15}
+    adj = {}
+    for r in trips.station_graph_edges(spark, sf_small).distinct().collect():
+        adj.setdefault(r.src, set()).add(r.dst)
+    dist, preds = {70: 0}, {70: []}
+    q = deque([70])
+    while q:
+        u = q.popleft()
+        for v in sorted(adj.get(u, ())):
+            if v not in dist:
+                dist[v] = dist[u] + 1
+                preds[v] = [u]
+                q.append(v)
+            elif dist[v] == dist[u] + 1:
+                preds[v].append(u)
+    reached = [t for t in small if t in dist and dist[t] <= 10]
+    want = set()
+    if reached:
+        d = min(dist[t] for t in reached)
+
+        def paths(v):
+            if v == 70:
+                return [[70]]
+            return [p + [v] for u in preds[v] for p in paths(u)]
+
+        for t in reached:
+            if dist[t] == d:
+                want |= {tuple(p) for p in paths(t)}
+    got = {tuple(r.path) for r in trips.bfs_to_small_stations(spark, sf_small).collect()}
+    assert got == want
