@@ -35,7 +35,7 @@ def test_bfs_paths_are_shortest_and_end_at_small_stations(spark, sf_small):
 
 
 def test_classifiers_beat_the_majority(spark, data_root):
-    # Accuracy is judged on the largest tables: about 1,200 held-out rows.
+    # Accuracy is measured on the largest tables: about 1,200 held-out rows.
     for job in (census.income_decision_tree, census.income_random_forest):
         rows = job(spark, f"{data_root}/sf0.1").collect()
         acc = sum(r.label == r.prediction for r in rows) / len(rows)
