@@ -30,14 +30,16 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], pos_col:
     """Adds ``pos_col`` = 1-based place of each row in the total order ``order``.
 
     Rows that tie on every order column get distinct, adjacent positions.
-    Work is spread over ``partitions`` range partitions (default: the session's
-    shuffle partition count); the sorted rows are checkpointed once.
+    Work is spread over range partitions: ``partitions`` of them when given,
+    otherwise as many as adaptive execution sizes from the data (it merges only
+    neighbouring ranges, so order is kept).  The sorted rows are checkpointed
+    once.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _as_columns(order)
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranged = (df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols))
+    ranged = ranged.sortWithinPartitions(*cols)
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.spark_partition_id().cast("long") * F.lit(_PARTITION_SHIFT)))
