@@ -80,3 +80,21 @@ def read_appended_text(spark: SparkSession, path: str) -> DataFrame:
     )
     positioned = with_global_position(ordered, ["seq", "_file", "_block", "_seq"])
     return positioned.select("pos", "value")
+
+
+def skip_header_lines(spark: SparkSession, path: str, n: int = 1) -> DataFrame:
+    """Lines of the text files under ``path`` without the first ``n`` lines of each file.
+
+    A file's first lines lie in its first block, which one task reads in
+    order, so each line's place in its file is its scan index minus the
+    smallest scan index of that file's first block.  Only one row per file is
+    aggregated; no file's lines are gathered in one task.  Returns ``value``
+    plus the order columns of :func:`read_text_ordered`.
+    """
+    lines = read_text_ordered(spark, path)
+    if n <= 0:
+        return lines
+    starts = (lines.where(F.col("_block") == 0).groupBy("_file").agg(F.min("_seq").alias("_first")))
+    ranked = lines.join(starts, "_file", "left")
+    header = (F.col("_block") == 0) & (F.col("_seq") - F.col("_first") < n)
+    return ranked.where(~F.coalesce(header, F.lit(False))).drop("_first")

@@ -88,3 +88,18 @@ def test_jdbc_round_trip_keeps_nulls_and_long_text(spark):
     back = jdbc.jdbc_import(spark, url, "T_NULLS", partition_column="n", partitions=3)
     assert back.rdd.getNumPartitions() == 3
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_skip_two_header_lines_per_file(spark, scratch):
+    from tessera.sources.files import skip_header_lines
+
+    folder = os.path.join(scratch, "pipes")
+    os.makedirs(folder)
+    for name, body in {"a.txt": ["id|name", "-- header --", "1|x", "2|y"], "b.txt": ["id|name", "-- header --", "3|z"],
+                       "c.txt": ["id|name"]}.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(body) + "\n")
+    got = sorted(r.value for r in skip_header_lines(spark, folder, 2).collect())
+    assert got == ["1|x", "2|y", "3|z"]
+    assert sorted(r.value for r in skip_header_lines(spark, folder, 1).collect()) == \
+        ["-- header --", "-- header --", "1|x", "2|y", "3|z"]
