@@ -34,3 +34,19 @@ def register_name_functions(spark: SparkSession) -> None:
     register_sql_function(spark, "display_name", "s STRING", "STRING",
                           "concat(upper(left(s, 1)), substr(s, 2))")
     register_sql_function(spark, "name_length", "s STRING", "INT", "char_length(s)", null_on_null=False)
+
+
+def register_vectorized_function(spark: SparkSession, name: str, fn, returns: str) -> bool:
+    """Registers a Python body as a named SQL function if absent, evaluated on Arrow batches.
+
+    ``fn`` maps a pandas Series to a Series of the same length and sees NULLs
+    as missing values.  Prefer :func:`register_sql_function` when the body can
+    be written in SQL: it stays inside generated code, while this one moves
+    data to a Python worker batch by batch.  Returns True when it was registered.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    if spark.catalog.functionExists(name):
+        return False
+    spark.udf.register(name, pandas_udf(fn, returns))
+    return True

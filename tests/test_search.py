@@ -48,3 +48,15 @@ def test_name_functions_and_prefix(spark):
     rows = df.select("id", F.expr("display_name(name)").alias("d"), F.expr("name_length(name)").alias("n")).collect()
     assert {r.id: (r.d, r.n) for r in rows} == {1: ("Joe smith", 9), 2: ("Ann Jones", 9), 3: (None, None),
                                                  4: ("Bo", 2)}
+
+
+def test_vectorized_function_sees_nulls(spark):
+    from tessera.functions.udfs import register_vectorized_function
+
+    def length_or_zero(s):
+        return s.str.len().fillna(0).astype("int32")
+
+    assert register_vectorized_function(spark, "text_length_or_zero", length_or_zero, "int")
+    assert not register_vectorized_function(spark, "text_length_or_zero", length_or_zero, "int")
+    df = spark.createDataFrame([("abc",), (None,), ("",)], "s string")
+    assert [r.n for r in df.select(F.expr("text_length_or_zero(s)").alias("n")).collect()] == [3, 0, 0]
