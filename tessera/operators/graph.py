@@ -168,29 +168,37 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def frontier_search(adjacency: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Multi-source breadth-first search: ``(root, id, hops)`` for every reached vertex.
 
     ``adjacency`` is ``(src, dst)``, distinct; ``seeds`` is ``(root, id)`` at hop 0.
     Each round joins the frontier to the adjacency and removes pairs already
-    visited (anti-join), so every (root, vertex) pair is expanded once.
+    visited (anti-join), so every (root, vertex) pair is expanded once.  Each
+    level is checkpointed once; the visited set is the union of the levels, so
+    nothing already found is rewritten.
     """
-    adj = adjacency.select("src", "dst").distinct()
-    visited = cut(seeds.select("root", "id").distinct().withColumn("hops", F.lit(0)))
-    frontier = visited
+    adj = cut(adjacency.select("src", "dst").distinct())
+    levels = [cut(seeds.select("root", "id").distinct().withColumn("hops", F.lit(0)))]
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
+        frontier = levels[-1]
         step = (frontier.join(adj, frontier["id"] == adj["src"])
                 .select("root", F.col("dst").alias("id")).distinct()
-                .join(visited.select("root", "id"), ["root", "id"], "left_anti")
+                .join(_union([lv.select("root", "id") for lv in levels]), ["root", "id"], "left_anti")
                 .withColumn("hops", F.lit(hop)))
         step = cut(step)
         if step.isEmpty():
             break
-        visited = cut(visited.unionByName(step))
-        frontier = step
-    return visited
+        levels.append(step)
+    return _union(levels)
 
 
 def pagerank(vertices: DataFrame, weights: DataFrame, reset: float = 0.15, tol: float = 0.01,
