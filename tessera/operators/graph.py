@@ -268,23 +268,25 @@ def shortest_paths_to_targets(adjacency: DataFrame, source, targets: DataFrame,
     level by level over the remaining level-increasing edges only.
     """
     spark = adjacency.sparkSession
-    adj = adjacency.select("src", "dst").distinct()
+    adj = cut(adjacency.select("src", "dst").distinct())
     seeds = spark.createDataFrame([(source, source)], "root bigint, id bigint")
     target_ids = targets.select("id").distinct()
     level = cut(seeds.select("id").withColumn("hops", F.lit(0)))
-    visited = level
+    levels = [level]
     depth = 0
     found = level.join(target_ids, "id", "left_semi")
     while found.isEmpty() and depth < max_hops:
         depth += 1
         step = (level.join(adj, level["id"] == adj["src"]).select(F.col("dst").alias("id")).distinct()
-                .join(visited.select("id"), "id", "left_anti").withColumn("hops", F.lit(depth)))
+                .join(_union([lv.select("id") for lv in levels]), "id", "left_anti")
+                .withColumn("hops", F.lit(depth)))
         step = cut(step)
         if step.isEmpty():
             break
-        visited = cut(visited.unionByName(step))
+        levels.append(step)
         level = step
         found = level.join(target_ids, "id", "left_semi")
+    visited = cut(_union(levels))
     if found.isEmpty():
         return spark.createDataFrame([], "target bigint, hops int, path array<bigint>")
     d = depth
