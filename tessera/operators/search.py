@@ -30,10 +30,9 @@ def search_term(col: Column | str, term: str) -> Column:
     A cheap substring test on the lower-cased text runs first and the
     tokenising split only for rows that pass it.
     """
-    t = term.lower()
+    t = F.lower(F.lit(term))
     lowered = F.lower(_col(col))
-    return F.coalesce(lowered.contains(t) & F.exists(search_tokens(_col(col)), lambda x: x == F.lit(t)),
-                      F.lit(False))
+    return F.coalesce(lowered.contains(t) & F.exists(search_tokens(_col(col)), lambda x: x == t), F.lit(False))
 
 
 def search_wildcard(col: Column | str, pattern: str) -> Column:
@@ -84,9 +83,9 @@ def search_proximity(col: Column | str, terms: Sequence[str], slop: int) -> Colu
     idx = F.sequence(F.lit(0), F.size(toks) - 1)
 
     def positions_of(term: str) -> Column:
-        return F.filter(idx, lambda j: F.get(toks, j) == F.lit(term))
+        return F.filter(idx, lambda j: F.get(toks, j) == F.lower(F.lit(term)))
 
-    positions = [positions_of(t.lower()) for t in terms]
+    positions = [positions_of(t) for t in terms]
 
     def choose(i: int, chosen: list[Column]) -> Column:
         if i == len(terms):
@@ -103,15 +102,15 @@ def search_proximity(col: Column | str, terms: Sequence[str], slop: int) -> Colu
         return F.lit(True)
     required = F.lit(True)
     for t in terms:
-        required = required & F.lower(_col(col)).contains(t.lower())
+        required = required & F.lower(_col(col)).contains(F.lower(F.lit(t)))
     return F.coalesce(required & choose(0, []), F.lit(False))
 
 
 def name_part_prefix(col: Column | str, prefix: str) -> Column:
     """Some white-space separated part of the value starts with ``prefix``, ignoring case."""
     parts = F.split(_col(col), "[ \\t\\n\\r\\f]+")
-    p = prefix.lower()
-    return F.coalesce(F.exists(parts, lambda x: F.startswith(F.lower(x), F.lit(p))), F.lit(False))
+    p = F.lower(F.lit(prefix))
+    return F.coalesce(F.exists(parts, lambda x: F.startswith(F.lower(x), p)), F.lit(False))
 
 
 def search_all(*predicates: Column) -> Column:

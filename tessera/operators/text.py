@@ -37,7 +37,7 @@ def word_count_prefix(df: DataFrame, prefix: str, col: str = "value", mode: str
     The filter runs before the shuffle, so only qualifying tokens move.
     """
     t = tokens(df, col, mode)
-    return (t.where(F.startswith(F.lower("word"), F.lit(prefix.lower())))
+    return (t.where(F.startswith(F.lower("word"), F.lower(F.lit(prefix))))
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
