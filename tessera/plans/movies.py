@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import ordering, relational
 from tessera.session import fresh_dir
 from tessera.sources import catalog
-from tessera.sources.catalog import drop_header_rows, keyed_upsert
+from tessera.sources.catalog import drop_header_rows
 from tessera.sources.sinks import parquet_sink
 from tessera.sources.tables import read_table
 
@@ -85,18 +85,34 @@ def top_rated_action_movies(spark: SparkSession, data_dir: str, k: int = 11, gen
     return best.select("rank", "movie_id", "title", "rating", "genres")
 
 
-def latest_rating_upsert(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
+def valid_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows with a full key and an integer ``rated_at`` (header rows fail the key test)."""
+    r = read_table(spark, data_dir, "movie_ratings")
+    r = r.where(F.col("rated_at").rlike("^[+-]?[0-9]+$") & F.col("rated_at").try_cast("bigint").isNotNull())
+    return r.select("user_id", "movie_id", "rating", "rated_at")
+
+
+RATING_KEY = ["user_id", "movie_id"]
+
+
+def _rating_winner() -> list:
+    # Latest rated_at first, then a present rating, then the greater rating.
+    return [F.col("rated_at").cast("bigint"), F.col("rating").isNotNull(), F.col("rating")]
+
+
+def latest_rating_upsert(spark: SparkSession, data_dir: str, table: str | None = None,
+                         target: str | None = None) -> DataFrame:
     """Merges rating rows into a table keyed by (user_id, movie_id); the latest rating wins.
 
     Rows with a NULL key part (header rows included) or a ``rated_at`` that is
     not an integer are rejected.  Among rows of one key the greatest
-    ``rated_at`` wins, then the greater rating, a NULL rating losing.
+    ``rated_at`` wins, then the greater rating, a NULL rating losing.  With
+    ``table`` the rows are merged into that keyed table; the merged table is
+    written to ``target`` (a fresh folder by default) and returned.
     """
-    r = read_table(spark, data_dir, "movie_ratings")
-    r = r.where(F.col("rated_at").rlike("^[+-]?[0-9]+$") & F.col("rated_at").try_cast("bigint").isNotNull())
-    r = r.select("user_id", "movie_id", "rating", "rated_at")
-    winner = [F.col("rated_at").cast("bigint"), F.col("rating").isNotNull(), F.col("rating")]
-    return keyed_upsert(base, r, ["user_id", "movie_id"], winner).select("user_id", "movie_id", "rating", "rated_at")
+    merged = catalog.merge_into_table(spark, table, valid_rating_rows(spark, data_dir), RATING_KEY,
+                                      _rating_winner(), target or fresh_dir(spark, "ratings-keyed"))
+    return merged.select("user_id", "movie_id", "rating", "rated_at")
 
 
 _TITLES_SQL = "SELECT movie_id, title, string_split(genres, '|') AS genres FROM movie_titles WHERE movie_id IS DISTINCT FROM 'movieId'"

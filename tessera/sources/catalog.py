@@ -119,3 +119,16 @@ def keyed_upsert(base: DataFrame | None, new: DataFrame, key: Sequence[str], win
     order = F.struct(*winner)
     merged = valid.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("_row"))
     return merged.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
+def merge_into_table(spark: SparkSession, current: str | None, new: DataFrame, key: Sequence[str],
+                     winner: Sequence, target: str) -> DataFrame:
+    """Merges ``new`` rows into the keyed Parquet table at ``current`` and writes the result to ``target``.
+
+    The previous version is only read, so a failed or repeated merge never
+    damages it; merging the same rows again gives the same table.
+    """
+    base = spark.read.parquet(current) if current else None
+    merged = keyed_upsert(base, new.select(*(base.columns if base is not None else new.columns)), key, winner)
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

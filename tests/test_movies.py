@@ -34,3 +34,12 @@ def test_genre_filter_and_upsert(spark, scratch):
               for r in movies.latest_rating_upsert(spark, scratch).collect()}
     assert latest[("u1", 1)] == 5.0 and latest[("u4", 1)] is None and ("userId", None) not in latest
     assert len(movies.perfect_ratings(spark, scratch).collect()) == 23
+
+
+def test_upsert_rerun_is_idempotent(spark, scratch):
+    _tables(spark, scratch)
+    first = movies.latest_rating_upsert(spark, scratch, target=os.path.join(scratch, "v1"))
+    second = movies.latest_rating_upsert(spark, scratch, table=os.path.join(scratch, "v1"),
+                                         target=os.path.join(scratch, "v2"))
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, second.collect()), key=str)
+    assert second.groupBy("user_id", "movie_id").count().where("count > 1").count() == 0
