@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# How a table's files spell NULL.
+NULL_TEXT = "\\N"
+
+
 def _options_sql(options: dict[str, str]) -> str:
-    return ", ".join(f"'{k}' '{v}'" for k, v in options.items())
+    def lit(v: str) -> str:
+        return v.replace("\\", "\\\\").replace("'", "\\'")
+
+    return ", ".join(f"'{k}' '{lit(v)}'" for k, v in options.items())
 
 
 def create_delimited_table(spark: SparkSession, database: str, table: str, ddl: str, location: str,
@@ -25,9 +32,10 @@ def create_delimited_table(spark: SparkSession, database: str, table: str, ddl:
     """Creates ``database`` and ``database.table`` if absent; returns the qualified name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     name = f"{database}.{table}"
-    # Blanks at either end of a value are data; quotes are doubled inside quoted values.
+    # Blanks at either end of a value are data; quotes are doubled inside quoted values;
+    # NULL is stored as \N (as text tables customarily do), so empty text stays empty text.
     opts = {"sep": sep, "header": str(header).lower(), "mode": "PERMISSIVE", "quote": '"', "escape": '"',
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": NULL_TEXT}
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv "
               f"OPTIONS ({_options_sql(opts)}) LOCATION '{location}'")
     return name
@@ -37,11 +45,12 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], ddl: str, se
                    header: bool = True) -> DataFrame:
     """Delimited files under a declared schema; a cell that does not fit becomes NULL.
 
-    With ``header`` the first line of every file is skipped.
+    With ``header`` the first line of every file is skipped.  An unquoted
+    empty field (or ``\\N``) is NULL; a quoted empty field is empty text.
     """
     return (spark.read.schema(ddl)
             .option("sep", sep).option("header", header).option("mode", "PERMISSIVE")
-            .option("quote", '"').option("escape", '"')
+            .option("quote", '"').option("escape", '"').option("nullValue", NULL_TEXT)
             .csv(list(paths) if not isinstance(paths, str) else paths))
 
 
