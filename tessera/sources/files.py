@@ -96,3 +96,12 @@ def skip_header_lines(spark: SparkSession, path: str, n: int = 1) -> DataFrame:
     ranked = lines.join(starts, "_file", "left")
     header = (F.col("_block") == 0) & (F.col("_seq") - F.col("_first") < n)
     return ranked.where(~F.coalesce(header, F.lit(False))).drop("_first")
+
+
+def merge_text_files(spark: SparkSession, path: str, out: str, files: int = 1) -> DataFrame:
+    """Compacts the text files under ``path`` into ``files`` files at ``out``, in file-name and line order.
+
+    Returns ``(pos, value)`` of the written lines.
+    """
+    lines = read_text_ordered(spark, path)
+    return merge_text(lines, ["_file", "_block", "_seq"], out, files)

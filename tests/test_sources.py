@@ -104,3 +104,18 @@ def test_skip_two_header_lines_per_file(spark, scratch):
     assert got == ["1|x", "2|y", "3|z"]
     assert sorted(r.value for r in skip_header_lines(spark, folder, 1).collect()) == \
         ["-- header --", "-- header --", "1|x", "2|y", "3|z"]
+
+
+def test_merge_text_files_keeps_file_and_line_order(spark, scratch):
+    from tessera.sources.files import merge_text_files
+
+    folder = os.path.join(scratch, "shards")
+    os.makedirs(folder)
+    for i in range(4):
+        with open(os.path.join(folder, f"part-{i}.txt"), "w") as fh:
+            fh.write("\n".join(f"{i}-{j}" for j in range(25)) + "\n")
+    out = os.path.join(scratch, "merged")
+    got = [r.value for r in merge_text_files(spark, folder, out, files=2).orderBy("pos").collect()]
+    assert got == [f"{i}-{j}" for i in range(4) for j in range(25)]
+    written = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    assert len(written) == 2
