@@ -262,16 +262,21 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) ->
 def shortest_paths_to_targets(adjacency: DataFrame, source, targets: DataFrame, max_hops: int = 10) -> DataFrame:
     """All shortest paths from ``source`` to the nearest targets: ``(target, hops, path)``.
 
-    Breadth-first levels are computed from the source until the first level
+    ``source`` is one vertex id or a DataFrame of ids (column ``id``); with
+    several sources, paths start at any of them and "nearest" is over all.
+    Breadth-first levels are computed from the sources until the first level
     that holds a target (at most ``max_hops``).  Vertices that lie on no
     shortest path to such a target are pruned backwards, then paths are grown
     level by level over the remaining level-increasing edges only.
     """
     spark = adjacency.sparkSession
     adj = cut(adjacency.select("src", "dst").distinct())
-    seeds = spark.createDataFrame([(source, source)], "root bigint, id bigint")
+    if isinstance(source, DataFrame):
+        seeds = source.select(F.col("id").cast("bigint").alias("id")).distinct()
+    else:
+        seeds = spark.createDataFrame([(int(source),)], "id bigint")
     target_ids = targets.select("id").distinct()
-    level = cut(seeds.select("id").withColumn("hops", F.lit(0)))
+    level = cut(seeds.withColumn("hops", F.lit(0)))
     levels = [level]
     depth = 0
     found = level.join(target_ids, "id", "left_semi")
@@ -306,7 +311,7 @@ def shortest_paths_to_targets(adjacency: DataFrame, source, targets: DataFrame,
     alive = cut(alive)
     pruned = (forward.join(alive.select(F.col("id").alias("src")), "src", "left_semi")
               .join(alive.select(F.col("id").alias("dst")), "dst", "left_semi"))
-    paths = cut(spark.createDataFrame([(source, [source])], "id bigint, path array<bigint>"))
+    paths = cut(levels[0].select("id", F.array("id").alias("path")))
     for h in range(1, d + 1):
         paths = cut(paths.join(pruned.where(F.col("hs") == h - 1).select(F.col("src").alias("id"), "dst"), "id")
                     .select(F.col("dst").alias("id"), F.concat("path", F.array("dst")).alias("path")))

@@ -136,3 +136,12 @@ def test_landmark_hops_match_bfs(spark):
             radj.setdefault(d, []).append(s)
     want = {(x, L): h for L in (1, 7) for x, h in _bfs(radj, L).items()}
     assert got == want
+
+
+def test_shortest_paths_from_several_sources(spark):
+    edges = [(1, 3), (2, 3), (3, 4), (2, 5), (5, 4), (6, 4)]
+    e = spark.createDataFrame(edges, "src bigint, dst bigint")
+    sources = spark.createDataFrame([(1,), (2,)], "id bigint")
+    targets = spark.createDataFrame([(4,)], "id bigint")
+    got = sorted(tuple(r.path) for r in graph.shortest_paths_to_targets(e, sources, targets).collect())
+    assert got == [(1, 3, 4), (2, 3, 4), (2, 5, 4)]
