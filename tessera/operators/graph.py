@@ -201,6 +201,16 @@ def frontier_search(adjacency: DataFrame, seeds: DataFrame, max_hops: int | None
     return _union(levels)
 
 
+def distances_as_map(found: DataFrame, key: str = "id", landmark: str = "landmark", hops: str = "hops",
+                     name: str = "distances") -> DataFrame:
+    """Long ``(id, landmark, hops)`` rows as one ``map<landmark, hops>`` per vertex.
+
+    Each map holds at most one entry per landmark, so its size is bounded by
+    the landmark count, not by the graph.
+    """
+    return found.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(landmark, hops))).alias(name))
+
+
 def pagerank(vertices: DataFrame, weights: DataFrame, reset: float = 0.15, tol: float = 0.01,
              max_iter: int = 200) -> DataFrame:
     """PageRank ``(id, pagerank)``: r(v) = reset + (1 - reset) * sum r(u) w(u,v) / outdeg(u).

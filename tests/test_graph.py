@@ -145,3 +145,9 @@ def test_shortest_paths_from_several_sources(spark):
     targets = spark.createDataFrame([(4,)], "id bigint")
     got = sorted(tuple(r.path) for r in graph.shortest_paths_to_targets(e, sources, targets).collect())
     assert got == [(1, 3, 4), (2, 3, 4), (2, 5, 4)]
+
+
+def test_distances_as_map(spark):
+    rows = spark.createDataFrame([(1, 70, 2), (1, 5, 0), (2, 70, 1)], "id bigint, landmark bigint, hops int")
+    got = {r.id: dict(r.distances) for r in graph.distances_as_map(rows).collect()}
+    assert got == {1: {70: 2, 5: 0}, 2: {70: 1}}
