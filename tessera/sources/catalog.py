@@ -28,8 +28,11 @@ def _options_sql(options: dict[str, str]) -> str:
 
 
 def create_delimited_table(spark: SparkSession, database: str, table: str, ddl: str, location: str,
-                           sep: str = ",", header: bool = True) -> str:
-    """Creates ``database`` and ``database.table`` if absent; returns the qualified name."""
+                           sep: str = ",", header: bool = True, properties: dict[str, str] | None = None) -> str:
+    """Creates ``database`` and ``database.table`` if absent; returns the qualified name.
+
+    ``properties`` are set on the table (``TBLPROPERTIES``), also when it existed.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     name = f"{database}.{table}"
     # Blanks at either end of a value are data; quotes are doubled inside quoted values;
@@ -38,6 +41,9 @@ def create_delimited_table(spark: SparkSession, database: str, table: str, ddl:
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": NULL_TEXT}
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv "
               f"OPTIONS ({_options_sql(opts)}) LOCATION '{location}'")
+    if properties:
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
     return name
 
 

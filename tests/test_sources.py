@@ -50,7 +50,11 @@ def test_table_create_load_insert_describe(spark, scratch):
     ddl = "distributer_id string, distributer_name string, amt_in string, amt_out string, vol_in int, vol_out int, year int"
     loc = os.path.join(scratch, "table")
     name = catalog.create_delimited_table(spark, "testdb", "deliveries_t", ddl, loc)
-    assert catalog.create_delimited_table(spark, "testdb", "deliveries_t", ddl, loc) == name
+    assert catalog.create_delimited_table(spark, "testdb", "deliveries_t", ddl, loc,
+                                          properties={"source": "delivery export"}) == name
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    assert props["source"] == "delivery export"
+    assert ("testdb", "deliveries_t", False) in {tuple(r) for r in catalog.list_catalog(spark, "testdb").collect()}
     catalog.load_delimited_files(spark, files, name, header_column="distributer_id")
     assert sorted(map(tuple, spark.table(name).collect()), key=str) == sorted(rows[1:], key=str)
     catalog.load_delimited_files(spark, files, name, header_column="distributer_id")
