@@ -123,3 +123,11 @@ def test_merge_text_files_keeps_file_and_line_order(spark, scratch):
     assert got == [f"{i}-{j}" for i in range(4) for j in range(25)]
     written = sorted(p for p in os.listdir(out) if p.startswith("part-"))
     assert len(written) == 2
+
+
+def test_command_line_runner_lists_jobs():
+    from tessera.__main__ import jobs
+
+    registry = jobs()
+    assert {"mutual_friends", "word_count", "station_pagerank", "income_decision_tree"} <= set(registry)
+    assert "read_table" not in registry and "with_trip_times" not in registry
