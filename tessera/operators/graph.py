@@ -226,12 +226,12 @@ def pagerank(vertices: DataFrame, weights: DataFrame, reset: float = 0.15, tol:
     for _ in range(max_iter):
         incoming = (share.join(ranks.withColumnRenamed("id", "src"), "src")
                     .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("_share")).alias("_in")))
-        new = (ids.join(incoming, "id", "left")
-               .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_in", F.lit(0.0))).alias("r")))
-        new = cut(new)
-        change = (new.join(ranks.withColumnRenamed("r", "_old"), "id")
-                  .agg(F.max(F.abs(F.col("r") - F.col("_old")))).first()[0])
-        ranks = new
+        # New and old rank side by side in one checkpoint; the change is then a scan.
+        step = cut(ids.join(incoming, "id", "left").join(ranks.withColumnRenamed("r", "_old"), "id")
+                   .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_in", F.lit(0.0))).alias("r"),
+                           "_old"))
+        change = step.agg(F.max(F.abs(F.col("r") - F.col("_old")))).first()[0]
+        ranks = step.select("id", "r")
         if change is None or change < tol:
             break
     return _scale(ranks)
