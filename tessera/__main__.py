@@ -21,8 +21,10 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            required = [p for p in sig.parameters.values() if p.default is inspect.Parameter.empty]
+            if ([p.name for p in required] == ["spark", "data_dir"]
+                    and str(sig.return_annotation) == "DataFrame"):
                 found[name] = fn
     return found
 

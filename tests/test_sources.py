@@ -130,4 +130,5 @@ def test_command_line_runner_lists_jobs():
 
     registry = jobs()
     assert {"mutual_friends", "word_count", "station_pagerank", "income_decision_tree"} <= set(registry)
-    assert "read_table" not in registry and "with_trip_times" not in registry
+    assert "census_kmeans_model" not in registry and "friend_edges_with_report" not in registry
+    assert "door_model" not in registry
