@@ -53,3 +53,12 @@ def test_graph_jobs_on_small_tables(spark, scratch):
     assert months == {"2013-8": [60, 60], "2014-12": [45], "2015-1": [-5, 10]}
     primes = {r.n: r.is_prime for r in trips.prime_flags(spark, scratch).collect()}
     assert primes[-5] is False and primes[10] is False and 60 in primes
+
+
+def test_ingest_rerun_replaces_output(spark, scratch):
+    _tables(spark, scratch)
+    out = os.path.join(scratch, "ingested")
+    first = trips.trip_ingest(spark, scratch, out_dir=out).count()
+    second = trips.trip_ingest(spark, scratch, out_dir=out).count()
+    assert first == second == 3
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 4
