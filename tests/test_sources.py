@@ -132,3 +132,14 @@ def test_command_line_runner_lists_jobs():
     assert {"mutual_friends", "word_count", "station_pagerank", "income_decision_tree"} <= set(registry)
     assert "census_kmeans_model" not in registry and "friend_edges_with_report" not in registry
     assert "door_model" not in registry
+
+
+def test_corpus_append_equals_merge_for_any_cut(spark, sf_small):
+    import datetime as dt
+
+    from tessera.plans import corpus
+
+    merged = [r.value for r in corpus.corpus_merge(spark, sf_small).orderBy("pos").collect()]
+    for cut in (dt.datetime(2000, 1, 1), dt.datetime(2026, 3, 4, 12, 0), dt.datetime(2100, 1, 1)):
+        appended = [r.value for r in corpus.corpus_append(spark, sf_small, cut=cut).orderBy("pos").collect()]
+        assert appended == merged
