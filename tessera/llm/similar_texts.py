@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -43,19 +44,22 @@ def _signature(shingles: np.ndarray) -> tuple[int, int]:
     return int(shingles.sum().view(np.int64)), int(mix(shingles + np.uint64(1)).sum().view(np.int64))
 
 
+@cache
+def _hashes(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``n`` hash functions flip and multiply their input by."""
+    rng = np.random.default_rng(7)
+    return rng.integers(0, 1 << 32, n, np.uint32), rng.integers(0, 1 << 32, n, np.uint32) | np.uint32(1)
+
+
 def _bands(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One code per band, equal for two sets if all of the band's minimum hashes are."""
-    rng = np.random.default_rng(7)
-    flip = rng.integers(0, 1 << 32, (bands * rows, 1), np.uint32)
-    factor = rng.integers(0, 1 << 32, (bands * rows, 1), np.uint32) | np.uint32(1)
+    flip, factor = _hashes(bands * rows)
     lows = np.full(bands * rows, np.uint32(0xFFFFFFFF))
     high = (shingles >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, len(high), 1024):
-        part = high[None, at:at + 1024] ^ flip
+    for at in range(0, len(high), 128):  # a part that stays in the processor's cache
+        part = high[at:at + 128, None] ^ flip
         part *= factor
-        part ^= part >> np.uint32(15)
-        part *= np.uint32(0x2C1B3C6D)
-        np.minimum(lows, part.min(axis=1), out=lows)
+        np.minimum(lows, part.min(axis=0), out=lows)
     code = np.arange(bands, dtype=np.uint64)
     for column in lows.reshape(bands, rows).T:
         code = mix(code + column)
