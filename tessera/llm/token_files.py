@@ -92,10 +92,10 @@ def _pages(tokenizer, end_id: int):
 
         held = 0
         for part in parts:
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"].to_pylist())):
                 first = doc_id if first is None else first
                 docs.append(doc_id)
-                texts.append(encode(text) + end)
+                texts.append(ids + end)
                 held += len(texts[-1]) // 4
                 if held >= PAGE:
                     yield page()

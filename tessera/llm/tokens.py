@@ -8,13 +8,15 @@ with other white space after a blank are encoded whole.
 from __future__ import annotations
 
 import os
+import re
+from itertools import accumulate, chain, filterfalse, pairwise
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Pieces remembered per process.
-KNOWN_LIMIT = 500_000
+#: Pieces in the younger half of a process's memory; the older half holds as many.
+KNOWN_LIMIT = 400_000
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -23,35 +25,86 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+#: A word with a mark behind it and perhaps the first word of the next line; their ids don't depend on each other.
+_MARKED = re.compile(r"([^\W\d_]+)([.,]\n?)([^\W\d_]+)?")
+
+
 class Encoder:
+    """Encodes texts, remembering the pieces that it met lately.
+
+    A piece is known by what stands between two blanks; the first piece of a text, which has no blank ahead, by a
+    key that starts with one.  When the younger half of the memory is full it becomes the older half, so pieces that
+    recur stay and others leave.
+    """
+
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes | None] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.has_blank = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.has_blank[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a blank
+        self.young: dict[str, bytes | None] = {}
+        self.old: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers; none for a null text."""
-        if not text:
-            return b""
-        head, *rest = text.split(" ")
-        new = [x for x in set(rest) if x not in self.known]
-        if new:
-            if len(self.known) + len(new) > KNOWN_LIMIT:
-                self.known.clear()
-                new = list(set(rest))
-            whole = [x for x in new if x and not x[0].isspace()]
-            self.known.update(dict.fromkeys(new))
-            self.known.update(zip(whole, self._ids([" " + x for x in whole])))
-        try:
-            return b"".join([*(self._ids([head]) if head else ()), *map(self.known.__getitem__, rest)])
-        except TypeError:  # a piece that can't stand alone
-            return self._ids([text])[0]
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = [0, *accumulate(4 * len(x) for x in ids)]
+        return [flat[a:b] for a, b in pairwise(ends)]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, each with a blank ahead, from one text of them all."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        starts = np.flatnonzero(self.has_blank[ids]).tolist()
+        if len(starts) != len(words):
+            return self._ids([" " + x for x in words])
+        data = ids.tobytes()
+        return [data[4 * a:4 * b] for a, b in pairwise([*starts, len(ids)])]
+
+    def _learn(self, pieces: set[str]) -> None:
+        if len(self.young) > KNOWN_LIMIT:
+            self.young, self.old = {}, self.young
+        new = list(filterfalse(self.young.__contains__, pieces))
+        self.young.update((x, self.old[x]) for x in new if x in self.old)
+        new = list(filterfalse(self.young.__contains__, new))
+        self._learn_whole([x for x in new if x.isalpha()])
+        joined, whole = {}, set()
+        for piece in filterfalse(self.young.__contains__, new):
+            if not piece or piece[0].isspace() and piece[0] != " ":
+                self.young[piece] = None  # after a blank, white space makes a run with it
+            elif found := _MARKED.fullmatch(piece):
+                joined[piece] = parts = [x + y for x, y in zip(("", " ", " "), found.groups()) if y]
+                whole.update(parts)
+            else:
+                whole.add(piece)
+        self._learn_whole([x for x in whole if x not in self.young])
+        self.young.update((piece, b"".join(map(self.young.__getitem__, parts))) for piece, parts in joined.items())
+
+    def _learn_whole(self, pieces: list[str]) -> None:
+        words = [x for x in pieces if x.isalpha()]
+        if words:
+            self.young.update(zip(words, self._word_ids(words)))
+        rest = [x for x in pieces if not x.isalpha()]
+        self.young.update(zip(rest, self._ids([x[1:] if x[0] == " " else " " + x for x in rest])))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
+        done: list[bytes] = []
+        for at in range(0, len(texts), 256):
+            part = [text or "" for text in texts[at:at + 256]]
+            split = [text.split(" ") for text in part]
+            for pieces in split:
+                pieces[0] = " " + pieces[0]
+            self._learn(set().union(*split))
+            known = self.young.__getitem__
+            for text, pieces in zip(part, split):
+                try:
+                    done.append(b"".join(map(known, pieces)))
+                except TypeError:  # a piece that can't stand alone
+                    done.append(self._ids([text])[0])
+        return done
 
 
 _encoders: dict[int, Encoder] = {}
