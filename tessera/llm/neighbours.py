@@ -87,7 +87,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
               & F.exists("embedding", lambda x: x != 0))
     rows = vectors.select("vec_id", "embedding", is_query.alias("asks")).where(F.col("vec_id").isNotNull() & usable)
     length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.where(F.size("embedding") == (length["n"] if length else 0)).distinct()
+    length = length["n"] if length else 0
+    rows = rows.where(F.size("embedding") == length).distinct()
 
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     classes = checkpoint(rows.withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1)
@@ -97,7 +98,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     asked = asking.select("head", "embedding").distinct()
 
     pivots = classes.orderBy(F.xxhash64("embedding"), "head").limit(PIVOTS).select("embedding").collect()
-    pivots = np.array([r[0] for r in pivots], float).reshape(len(pivots), -1)
+    pivots = np.array([r[0] for r in pivots], float).reshape(len(pivots), length)
     vector_blocks, query_blocks = classes.count() // VECTOR_BLOCK + 1, asked.count() // QUERY_BLOCK + 1
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
