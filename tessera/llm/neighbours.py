@@ -39,19 +39,22 @@ class InvertedFile:
         orders = _orders(vectors, pivots)
         self.width = orders.shape[1]
         by_pivot = np.argsort(orders, axis=None, kind="stable")
-        self.row, self.place = by_pivot // self.width, by_pivot % self.width
+        self.row, self.place = by_pivot // self.width, (by_pivot % self.width).astype(np.int32)
         self.ends = np.searchsorted(orders.ravel()[by_pivot], np.arange(len(pivots) + 1))
 
     def search(self, query: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` nearest vectors found, nearest first, ties to smaller ids."""
         # The footrule distance is a constant less twice this sum over shared pivots.
-        close = np.zeros(len(self.ids), np.int64)
+        close = np.zeros(len(self.ids), np.int32)
         for place, pivot in enumerate(order):
             post = slice(self.ends[pivot], self.ends[pivot + 1])
-            close[self.row[post]] += self.width - np.maximum(self.place[post], place)
+            close[self.row[post]] += self.width - np.maximum(self.place[post], np.int32(place))
         keep = min(len(close), max(SHORTLIST_LEAST, int(SHORTLIST * len(close))))
         rows = np.argpartition(-close, keep - 1)[:keep]
         score = self.vectors[rows] @ query
+        if len(score) > k:
+            good = score >= np.partition(score, -k)[-k]
+            rows, score = rows[good], score[good]
         best = np.lexsort([self.ids[rows], -score])[:k]
         return self.ids[rows][best], score[best]
 
@@ -64,8 +67,9 @@ def _search(pivots: np.ndarray, k: int):
             asked = np.stack(queries["embedding"]).astype(float)
             for head, query, order in zip(queries["head"], asked, _orders(asked, pivots)):
                 ids, score = index.search(query, order, k)
-                found.append(pd.DataFrame({"query_head": head, "head": ids, "score": score}))
-        return pd.concat(found) if found else pd.DataFrame({"query_head": [], "head": [], "score": []})
+                found.append((np.full(len(ids), head), ids, score))
+        columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(("query_head", "head", "score"), columns)))
     return run
 
 
