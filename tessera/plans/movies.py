@@ -96,8 +96,8 @@ RATING_KEY = ["user_id", "movie_id"]
 
 
 def _rating_winner() -> list:
-    # Latest rated_at first, then a present rating, then the greater rating.
-    return [F.col("rated_at").cast("bigint"), F.col("rating").isNotNull(), F.col("rating")]
+    # Latest rated_at first, then a present rating, then the greater rating; last, the text of equal times.
+    return [F.col("rated_at").cast("bigint"), F.col("rating").isNotNull(), F.col("rating"), F.col("rated_at")]
 
 
 def latest_rating_upsert(spark: SparkSession, data_dir: str, table: str | None = None,
@@ -140,7 +140,8 @@ WITH v AS (SELECT user_id, movie_id, rating, rated_at FROM movie_ratings
            WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND regexp_full_match(rated_at, '[+-]?[0-9]+')
              AND TRY_CAST(rated_at AS BIGINT) IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
-                                   ORDER BY CAST(rated_at AS BIGINT) DESC, rating IS NOT NULL DESC, rating DESC) AS rn
+                                   ORDER BY CAST(rated_at AS BIGINT) DESC, rating IS NOT NULL DESC, rating DESC,
+                                            rated_at DESC) AS rn
       FROM v)
 SELECT user_id, movie_id, rating, rated_at FROM r WHERE rn = 1
 """
