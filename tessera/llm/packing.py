@@ -90,7 +90,7 @@ def _tokenised(tokenizer, window: int, end_id: int):
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, step = encoder(tokenizer).encode, 4 * window
         for part in parts:
-            ids = [ids + end for ids in encode(part["text"].to_pylist())]
+            ids = [ids + end for ids in encode(part["text"])]
             cut = [len(x) // step * step for x in ids]
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()),

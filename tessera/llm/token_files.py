@@ -92,7 +92,7 @@ def _pages(tokenizer, end_id: int):
 
         held = 0
         for part in parts:
-            for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"].to_pylist())):
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"])):
                 first = doc_id if first is None else first
                 docs.append(doc_id)
                 texts.append(ids + end)

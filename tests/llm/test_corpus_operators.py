@@ -105,7 +105,8 @@ def test_packed_blocks_round_trip(n):
 def test_encoder_equals_the_tokenizer_on_whole_texts(spark):
     encoder = Encoder(share_tokenizer(spark).value)
     texts = ["", " a", "a  b", "a\n b", "a \nb", "x\t\ty ", "don't 'the l'eau", "m² 3²", "a.\n\nB c.\nD, e.f", "é—ß...a ...",
-             "<|endoftext|> a<|endoftext|> b", "plain words, and more words."]
+             "<|endoftext|> a<|endoftext|> b", "plain words, and more words.", "a\x01, b", "a, ", "a,  b",
+             "a,b,c. D),e ,f.\n\nG.\n h.\n", "x.5,y.\nZ ²,a"]
     want = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert encoder.encode(texts) == want and encoder.encode(texts) == want
 
