@@ -56,7 +56,7 @@ def degree_ratio(edges: DataFrame, k: int) -> DataFrame:
     """The ``k`` vertices with the highest in/out degree ratio among those with both."""
     from tessera.operators.ordering import top_k
 
-    both = in_degrees(edges).join(out_degrees(edges), "id")
+    both = both_degrees(edges).where("in_degree > 0 and out_degree > 0")
     ratio = both.withColumn("degree_ratio", F.col("in_degree") / F.col("out_degree"))
     return top_k(ratio, [F.col("degree_ratio").desc(), F.col("id")], k)
 
@@ -86,6 +86,14 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
 
 
+def both_degrees(edges: DataFrame) -> DataFrame:
+    """``(id, in_degree, out_degree)`` of every end of an edge, counted in one pass."""
+    ends = F.explode(F.array(F.struct(F.col("dst").alias("id"), F.lit(1).alias("into")),
+                             F.struct(F.col("src").alias("id"), F.lit(0).alias("into"))))
+    return (edges.select(ends.alias("end")).groupBy("end.id")
+            .agg(F.sum("end.into").alias("in_degree"), F.sum(1 - F.col("end.into")).alias("out_degree")))
+
+
 def degrees(edges: DataFrame) -> DataFrame:
     """In plus out degree; a self-loop counts twice."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
@@ -112,7 +120,7 @@ def three_cycles(weights: DataFrame) -> DataFrame:
     the candidate count is O(m^1.5) however large a hub is.  Cycles through a
     self-loop are a loop joined with a 2-cycle (or three times the same loop).
     """
-    w = weights.where(F.col("w") > 0).select("src", "dst", "w")
+    w = cut(weights.where(F.col("w") > 0).select("src", "dst", "w"))
     pairs = (w.where(F.col("src") != F.col("dst"))
              .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct())
     oriented = _degree_oriented(pairs)
@@ -154,8 +162,8 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     from a vertex's higher-ranked neighbours, which bounds the wedge count by
     O(m^1.5) even around hub vertices, and each triangle is found once.
     """
-    und = (edges.where(F.col("src") != F.col("dst"))
-           .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct())
+    und = cut(edges.where(F.col("src") != F.col("dst"))
+              .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct())
     oriented = _degree_oriented(und)
     wedges = (oriented.select("x", F.col("y").alias("y1")).join(oriented.select("x", F.col("y").alias("y2")), "x")
               .where(F.col("y1") < F.col("y2")))
@@ -175,14 +183,18 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+#: Levels of a search that are kept as tables of their own.
+MERGE_EVERY = 16
+
+
 def frontier_search(adjacency: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Multi-source breadth-first search: ``(root, id, hops)`` for every reached vertex.
 
     ``adjacency`` is ``(src, dst)``, distinct; ``seeds`` is ``(root, id)`` at hop 0.
     Each round joins the frontier to the adjacency and removes pairs already
     visited (anti-join), so every (root, vertex) pair is expanded once.  Each
-    level is checkpointed once; the visited set is the union of the levels, so
-    nothing already found is rewritten.
+    level is checkpointed; every ``MERGE_EVERY`` levels they become one table,
+    so that plans stay small in graphs of any diameter.
     """
     adj = cut(adjacency.select("src", "dst").distinct())
     levels = [cut(seeds.select("root", "id").distinct().withColumn("hops", F.lit(0)))]
@@ -197,6 +209,8 @@ def frontier_search(adjacency: DataFrame, seeds: DataFrame, max_hops: int | None
         step = cut(step)
         if step.isEmpty():
             break
+        if len(levels) > MERGE_EVERY:
+            levels = [cut(_union(levels))]
         levels.append(step)
     return _union(levels)
 
@@ -217,7 +231,8 @@ def pagerank(vertices: DataFrame, weights: DataFrame, reset: float = 0.15, tol:
 
     Ranks start at 1 and update together until no rank changes by ``tol`` or
     more; rank from vertices without out-edges is lost.  The result is scaled
-    so that ranks sum to the number of vertices.
+    so that ranks sum to the number of vertices.  Ranks that still change after
+    ``max_iter`` rounds raise an error.
     """
     ids = vertices.select("id").distinct()
     out = weights.groupBy("src").agg(F.sum("w").alias("_out"))
@@ -233,8 +248,8 @@ def pagerank(vertices: DataFrame, weights: DataFrame, reset: float = 0.15, tol:
         change = step.agg(F.max(F.abs(F.col("r") - F.col("_old")))).first()[0]
         ranks = step.select("id", "r")
         if change is None or change < tol:
-            break
-    return _scale(ranks)
+            return _scale(ranks)
+    raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds")
 
 
 def _scale(ranks: DataFrame) -> DataFrame:
@@ -307,9 +322,9 @@ def shortest_paths_to_targets(adjacency: DataFrame, source, targets: DataFrame,
     d = depth
     # Keep only level-increasing edges, then prune backwards from the targets found at depth d.
     dist = visited
-    forward = (adj.join(dist.select(F.col("id").alias("src"), F.col("hops").alias("hs")), "src")
-               .join(dist.select(F.col("id").alias("dst"), F.col("hops").alias("hd")), "dst")
-               .where(F.col("hd") == F.col("hs") + 1).select("src", "dst", "hs"))
+    forward = cut(adj.join(dist.select(F.col("id").alias("src"), F.col("hops").alias("hs")), "src")
+                  .join(dist.select(F.col("id").alias("dst"), F.col("hops").alias("hd")), "dst")
+                  .where(F.col("hd") == F.col("hs") + 1).select("src", "dst", "hs"))
     useful = cut(found.select("id", "hops"))
     alive = useful
     for h in range(d, 0, -1):
@@ -319,8 +334,8 @@ def shortest_paths_to_targets(adjacency: DataFrame, source, targets: DataFrame,
         useful = cut(prev)
         alive = alive.unionByName(useful)
     alive = cut(alive)
-    pruned = (forward.join(alive.select(F.col("id").alias("src")), "src", "left_semi")
-              .join(alive.select(F.col("id").alias("dst")), "dst", "left_semi"))
+    pruned = cut(forward.join(alive.select(F.col("id").alias("src")), "src", "left_semi")
+                 .join(alive.select(F.col("id").alias("dst")), "dst", "left_semi"))
     paths = cut(levels[0].select("id", F.array("id").alias("path")))
     for h in range(1, d + 1):
         paths = cut(paths.join(pruned.where(F.col("hs") == h - 1).select(F.col("src").alias("id"), "dst"), "id")

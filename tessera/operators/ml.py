@@ -16,8 +16,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import with_global_position
-
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     """Numeric columns as one ``features`` vector (doubles)."""
@@ -28,15 +26,18 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
 def train_test_split(df: DataFrame, key: str, train_share: float = 0.7, seed: int = 42) -> DataFrame:
     """Adds ``split`` ('train'/'test') by the order of a seeded hash of ``key``.
 
-    The first ``round(train_share * n)`` rows in hash order are training rows,
-    so the shares are exact, the choice ignores labels and features, and the
-    same seed always gives the same split.
+    Hashes fall into 65,536 ranges.  The first ranges that together hold
+    ``round(train_share * n)`` rows are training rows, so the shares are exact
+    but for the rows of one range.  The choice ignores labels and features, and
+    the same seed always gives the same split.  Rows are labelled in the scan.
     """
-    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    n = df.count()
-    cutoff = int(round(train_share * n))
-    ranked = with_global_position(hashed, ["_h", key], "_pos")
-    return ranked.withColumn("split", F.when(F.col("_pos") <= cutoff, "train").otherwise("test")).drop("_h", "_pos")
+    part = F.shiftright(F.xxhash64(F.lit(seed), F.col(key)), 48)
+    # At most one row per range, however large the table is.
+    filled = (df.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("until", F.sum("n").over(Window.orderBy("part"))))
+    wanted = F.round(F.lit(train_share) * F.sum("n").over(Window.partitionBy()))
+    last = filled.withColumn("wanted", wanted).where("until <= wanted").agg(F.max("part")).first()[0]
+    return df.withColumn("split", F.when(part <= F.lit(last), "train").otherwise("test"))
 
 
 def decision_tree(train: DataFrame, test: DataFrame, features: Sequence[str], label: str = "label",
@@ -93,12 +94,6 @@ def naive_bayes_predict(df: DataFrame, model_rows: list, features: Sequence[str]
     return df.withColumn("prediction", pred.cast("double"))
 
 
-def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """``(label, prediction, n)``: counts by actual and predicted class."""
-    return pred.groupBy(F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(
-        F.count(F.lit(1)).alias("n"))
-
-
 def binary_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """``(metric, value)`` rows for 0/1 labels.
 
@@ -154,12 +149,6 @@ def logistic(df: DataFrame, features: Sequence[str], label: str, family: str = "
     return lr.fit(assemble(df, features))
 
 
-def squared_distances(features: Sequence[str], centers: Sequence[Sequence[float]]) -> list[Column]:
-    """One squared Euclidean distance expression per centre (centres are literals)."""
-    return [sum(((F.col(f).cast("double") - F.lit(float(c[i]))) ** 2 for i, f in enumerate(features)), F.lit(0.0))
-            for c in centers]
-
-
 def nearest_center(points: DataFrame, features: Sequence[str], centers: Sequence[Sequence[float]]) -> DataFrame:
     """Adds ``center`` (index of the closest centre, ties to the lowest) and ``dist2``.
 
@@ -185,7 +174,8 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], centers: Sequence[S
     squared centre movement is at most ``tol`` (or whose assignment no longer
     moves any centre when ``stop_when_stable``), or after ``max_iter`` rounds.
     Returns ``(centers, counts, rounds)``; only k centres per round reach the
-    driver.
+    driver.  With ``stop_when_stable``, centres that still move after
+    ``max_iter`` rounds raise an error; movement within rounding is none.
     """
     cur = [list(map(float, c)) for c in centers]
     counts = [0] * len(cur)
@@ -202,8 +192,11 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], centers: Sequence[S
             counts[r["center"]] = int(r["_n"])
         moved = sum((a - b) ** 2 for c0, c1 in zip(cur, new) for a, b in zip(c0, c1))
         cur = new
-        if (stop_when_stable and moved == 0.0) or (not stop_when_stable and moved <= tol):
-            break
+        rounding = 1e-24 * sum(v * v for c in cur for v in c)
+        if moved <= (rounding if stop_when_stable else tol):
+            return cur, counts, rounds
+    if stop_when_stable:
+        raise RuntimeError(f"centres still move after {max_iter} rounds")
     return cur, counts, rounds
 
 
@@ -217,7 +210,6 @@ def kmeans_fixed_point(points: DataFrame, features: Sequence[str], k: int = 2, s
     nearest centre is then its own.
     """
     vectors = assemble(points, features)
-    centers, counts = [], []
     for mode in ("k-means||", "random"):
         model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=100, tol=0.0, initMode=mode).fit(vectors)
         start = [list(map(float, c)) for c in model.clusterCenters()]
@@ -225,8 +217,8 @@ def kmeans_fixed_point(points: DataFrame, features: Sequence[str], k: int = 2, s
             continue
         centers, counts, _ = lloyd_kmeans(points, features, start, max_iter=max_refine, stop_when_stable=True)
         if min(counts) > 0:
-            break
-    return centers, counts
+            return centers, counts
+    raise RuntimeError(f"no start gave {k} clusters that all hold points")
 
 
 def logistic_objective(df: DataFrame, features: Sequence[str], label: str, coefficients: Sequence[float],

@@ -53,20 +53,20 @@ def resolve_cells(cells: DataFrame, duplicates: str = "first") -> DataFrame:
     return cells.groupBy("tag", "i", "j").agg(agg)
 
 
-def matrix_multiply(cells: DataFrame, salts: int = 32) -> DataFrame:
+def matrix_multiply(cells: DataFrame) -> DataFrame:
     """Sparse product ``(i, k, value)`` of resolved M and N cells; zero sums are omitted.
 
-    M(i, j) meets N(j, k) on the inner index j.  An inner index shared by many
-    cells (one hot block) is salted so its products spread over many tasks;
+    M(i, j) meets N(j, k) on the inner index j.  The products of an inner index
+    shared by many cells of both sides are spread over many tasks;
     the sums are partial-aggregated per task before the final shuffle on (i, k).
     """
-    from tessera.operators.skew import salted_join
+    from tessera.operators.skew import balanced_join
     from tessera.session import checkpoint
 
     # Resolved once: the heavy-key scan and the product both read this checkpoint.
     cells = checkpoint(cells)
     m = cells.where(F.col("tag") == "M").select("i", "j", F.col("v").alias("mv"))
     n = cells.where(F.col("tag") == "N").select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("v").alias("nv"))
-    pairs = salted_join(m, n, "j", spread_by="i", salts=salts)
+    pairs = balanced_join(m, n, "j")
     sums = pairs.groupBy("i", "k").agg(F.sum(F.col("mv") * F.col("nv")).alias("value"))
     return sums.where(F.col("value") != 0)

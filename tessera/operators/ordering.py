@@ -68,6 +68,15 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int, rank_col: str =
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*cols)).cast("int"))
 
 
+def top_per_key(df: DataFrame, key: str, order: Sequence[Column | str], k: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each ``key`` in ``order``, with ``rank_col`` 1..k.
+
+    Tasks drop what can't be among a key's first ``k`` before the shuffle, so a common key stays small.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*_as_columns(order))).cast("int")
+    return df.withColumn(rank_col, place).where(F.col(rank_col) <= k)
+
+
 def nth_row(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The row at 1-based position ``n`` of the total order; no row past the end."""
     cols = _as_columns(order)

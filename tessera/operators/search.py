@@ -73,37 +73,46 @@ def search_fuzzy(col: Column | str, term: str, similarity: float = 0.5) -> Colum
     return F.coalesce(near_length & (F.levenshtein(c, F.lit(term), e) >= 0), F.lit(False))
 
 
+def search_word_wildcard(col: Column | str, pattern: str) -> Column:
+    """Some whole token of the field matches ``pattern`` (``*`` any run, ``?`` one character), ignoring case."""
+    like = wildcard_to_like(pattern.lower())
+    return F.coalesce(F.exists(search_tokens(_col(col)), lambda t: t.like(like)), F.lit(False))
+
+
 def search_proximity(col: Column | str, terms: Sequence[str], slop: int) -> Column:
     """Terms at distinct token positions p_i with max(p_i - i) - min(p_i - i) <= slop.
 
-    Positions of each term come from ``filter`` over the token indexes; the
-    choice of one position per term is a nested ``exists``, all JVM-side.
+    The text is split once.  Around each place of the first term only the
+    positions within ``slop`` are looked up for the others, so the work grows
+    with the length of the text.
     """
-    toks = search_tokens(_col(col))
-    idx = F.sequence(F.lit(0), F.size(toks) - 1)
-
-    def positions_of(term: str) -> Column:
-        return F.filter(idx, lambda j: F.get(toks, j) == F.lower(F.lit(term)))
-
-    positions = [positions_of(t) for t in terms]
+    if not terms:
+        return F.lit(True)
+    wanted = [F.lower(F.lit(t)) for t in terms]
 
-    def choose(i: int, chosen: list[Column]) -> Column:
+    def choose(tokens: Column, chosen: list[Column]) -> Column:
+        i = len(chosen)
         if i == len(terms):
             shifted = [p - F.lit(k) for k, p in enumerate(chosen)]
-            spread = (F.greatest(*shifted) - F.least(*shifted)) if len(shifted) > 1 else F.lit(0)
-            distinct = F.lit(True)
-            for a in range(len(chosen)):
-                for b in range(a + 1, len(chosen)):
-                    distinct = distinct & (chosen[a] != chosen[b])
-            return distinct & (spread <= F.lit(slop))
-        return F.exists(positions[i], lambda p: choose(i + 1, chosen + [p]))
+            return (F.greatest(*shifted) - F.least(*shifted) <= F.lit(slop)) if i > 1 else F.lit(True)
+        nearby = F.sequence(chosen[0] + F.lit(i - slop), chosen[0] + F.lit(i + slop))
+
+        def fits(p: Column) -> Column:
+            free = F.lit(True)
+            for other in chosen:
+                free = free & (p != other)
+            return free & F.coalesce(F.get(tokens, p) == wanted[i], F.lit(False)) & choose(tokens, chosen + [p])
+        return F.exists(nearby, fits)
+
+    def near(tokens: Column) -> Column:
+        places = F.filter(F.transform(tokens, lambda t, k: F.when(t == wanted[0], k)), lambda k: k.isNotNull())
+        return F.exists(places, lambda p: choose(tokens, [p]))
 
-    if not terms:
-        return F.lit(True)
     required = F.lit(True)
-    for t in terms:
-        required = required & F.lower(_col(col)).contains(F.lower(F.lit(t)))
-    return F.coalesce(required & choose(0, []), F.lit(False))
+    for t in wanted:
+        required = required & F.lower(_col(col)).contains(t)
+    # An array of one token list gives the list a name inside the expression.
+    return F.coalesce(required & F.exists(F.array(search_tokens(_col(col))), near), F.lit(False))
 
 
 def name_part_prefix(col: Column | str, prefix: str) -> Column:
@@ -111,11 +120,3 @@ def name_part_prefix(col: Column | str, prefix: str) -> Column:
     parts = F.split(_col(col), "[ \\t\\n\\r\\f]+")
     p = F.lower(F.lit(prefix))
     return F.coalesce(F.exists(parts, lambda x: F.startswith(F.lower(x), p)), F.lit(False))
-
-
-def search_all(*predicates: Column) -> Column:
-    """AND of clauses over different fields."""
-    cond = F.lit(True)
-    for p in predicates:
-        cond = cond & p
-    return cond

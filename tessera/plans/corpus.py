@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text
-from tessera.operators.ordering import head_tail
+from tessera.operators.ordering import head_tail, with_global_position
 from tessera.session import fresh_dir
 from tessera.sources.files import append_text, merge_text, read_appended_text
+from tessera.sources.sinks import parquet_sink
 from tessera.sources.tables import read_table
 
 CORPUS_ORDER = ["arrived_at", "source_file", "line_no"]
@@ -55,6 +56,14 @@ def corpus_merge(spark: SparkSession, data_dir: str, files: int = 1, out_dir: st
     return merge_text(lines, CORPUS_ORDER, out_dir or fresh_dir(spark, "corpus-merge"), files)
 
 
+def corpus_line_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every line with its 1-based place ``pos`` in corpus order, written as a table that later jobs can join on."""
+    lines = with_global_position(_lines(spark, data_dir), CORPUS_ORDER)
+    path = parquet_sink(lines.select("pos", "source_file", "line_no", "value", "arrived_at"),
+                        out_dir or fresh_dir(spark, "corpus-positions"))
+    return spark.read.parquet(path)
+
+
 def _default_cut(lines: DataFrame) -> dt.datetime:
     """Midpoint of the arrival span (one aggregate row reaches the driver)."""
     row = lines.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
@@ -111,6 +120,11 @@ WITH h AS (SELECT 'head' AS side, CAST(row_number() OVER (ORDER BY arrived_at, s
 SELECT * FROM h WHERE pos <= 5 UNION ALL SELECT * FROM t WHERE pos <= 5
 """
 
+CORPUS_LINE_POSITIONS_SQL = """
+SELECT row_number() OVER (ORDER BY arrived_at, source_file, line_no) AS pos, source_file, line_no, value, arrived_at
+FROM corpus_lines
+"""
+
 CORPUS_MERGE_SQL = """
 SELECT row_number() OVER (ORDER BY arrived_at, source_file, line_no) AS pos, value FROM corpus_lines
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import social
-from tessera.session import fresh_dir
+from tessera.session import checkpoint, fresh_dir
 from tessera.sources.sinks import materialize, text_sink
 from tessera.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friends_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common friends of every listed pair, keeping pairs that have none."""
-    return social.mutual_friends(friend_edges(spark, data_dir), keep_empty=True)
+    return social.mutual_friends(checkpoint(friend_edges(spark, data_dir)), keep_empty=True)
 
 
 def mutual_friends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,12 +32,17 @@ def mutual_friends(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     written from it to ``out_dir`` (a fresh folder under the shared folder by
     default) in pair order.
     """
-    result = materialize(social.mutual_friends(friend_edges(spark, data_dir), keep_empty=False),
+    result = materialize(social.mutual_friends(checkpoint(friend_edges(spark, data_dir)), keep_empty=False),
                          "mutual-friends")
     text_sink(social.mutual_friends_lines(result), out_dir or fresh_dir(spark, "mutual-friends-text"))
     return result
 
 
+def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` users each user may know: not yet friends, but with most friends in common."""
+    return social.friend_suggestions(friend_edges(spark, data_dir), k)
+
+
 # Edges as the job defines them, for checking in DuckDB.
 FRIEND_EDGES_SQL = r"""
 WITH tok AS (
@@ -87,3 +92,15 @@ SELECT CAST((SELECT count(*) FROM tok WHERE t <> '' AND NOT (regexp_full_match(t
          AS malformed_tokens,
        CAST((SELECT count(*) FROM friend_lists WHERE friends IS NULL) AS BIGINT) AS null_lists
 """
+
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH e AS ({FRIEND_EDGES_SQL}),
+f AS (SELECT a.user_id, a.friend_id FROM e a JOIN e b ON a.user_id = b.friend_id AND a.friend_id = b.user_id),
+c AS (SELECT a.user_id, b.user_id AS suggested_id, count(*) AS n_common
+      FROM f a JOIN f b ON a.friend_id = b.friend_id AND a.user_id <> b.user_id GROUP BY ALL),
+r AS (SELECT user_id, suggested_id, n_common,
+             CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_common DESC, suggested_id) AS INTEGER) AS rank
+      FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE (e.user_id = c.user_id AND e.friend_id = c.suggested_id)
+                                                 OR (e.user_id = c.suggested_id AND e.friend_id = c.user_id)))
+SELECT user_id, rank, suggested_id, n_common FROM r WHERE rank <= 10
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ordering, relational
+from tessera.operators.skew import balanced_join
 from tessera.session import fresh_dir
 from tessera.sources import catalog
 from tessera.sources.catalog import drop_header_rows
@@ -115,6 +116,24 @@ def latest_rating_upsert(spark: SparkSession, data_dir: str, table: str | None =
     return merged.select("user_id", "movie_id", "rating", "rated_at")
 
 
+def movie_also_liked(spark: SparkSession, data_dir: str, k: int = 10, least: float = 4.0) -> DataFrame:
+    """For each movie the ``k`` others that most of its fans like too: ``(movie_id, rank, other_id, n_both, title)``.
+
+    A user likes a movie whose current rating is at least ``least``.  Users with many likes are spread over tasks.
+    """
+    likes = latest_rating_upsert(spark, data_dir).where(F.col("rating") >= least).select("user_id", "movie_id")
+    both = (balanced_join(likes, likes.withColumnRenamed("movie_id", "other_id"), "user_id").where("movie_id < other_id")
+            .groupBy("movie_id", "other_id").agg(F.count(F.lit(1)).alias("n_both")))
+    sides = F.explode(F.array(F.struct("movie_id", "other_id"),
+                              F.struct(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"))))
+    best = ordering.top_per_key(both.select(sides.alias("p"), "n_both").select("p.*", "n_both"), "movie_id",
+                                [F.col("n_both").desc(), F.col("other_id")], k)
+    names = (read_table(spark, data_dir, "movie_titles").select(F.col("movie_id").alias("_id"), "title")
+             .dropDuplicates(["_id"]))
+    return (best.join(names, F.col("other_id").cast("string") == F.col("_id"), "left")
+            .select("movie_id", "rank", "other_id", "n_both", "title"))
+
+
 _TITLES_SQL = "SELECT movie_id, title, string_split(genres, '|') AS genres FROM movie_titles WHERE movie_id IS DISTINCT FROM 'movieId'"
 _RATINGS_SQL = "SELECT * FROM movie_ratings WHERE user_id IS DISTINCT FROM 'userId'"
 
@@ -145,3 +164,13 @@ r AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
       FROM v)
 SELECT user_id, movie_id, rating, rated_at FROM r WHERE rn = 1
 """
+
+MOVIE_ALSO_LIKED_SQL = f"""
+WITH l AS (SELECT user_id, movie_id FROM ({LATEST_RATING_UPSERT_SQL}) WHERE rating >= 4.0),
+b AS (SELECT a.movie_id, o.movie_id AS other_id, count(*) AS n_both
+      FROM l a JOIN l o ON a.user_id = o.user_id AND a.movie_id <> o.movie_id GROUP BY ALL),
+r AS (SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY n_both DESC, other_id) AS INTEGER) AS rank,
+             other_id, n_both FROM b)
+SELECT r.*, t.title FROM r LEFT JOIN (SELECT DISTINCT movie_id, title FROM movie_titles) t
+  ON t.movie_id = CAST(r.other_id AS VARCHAR) WHERE rank <= 10
+"""

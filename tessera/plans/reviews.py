@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import search_tokens
 from tessera.functions.udfs import register_name_functions
 from tessera.operators import search
+from tessera.operators.ordering import top_per_key
+from tessera.session import checkpoint
 from tessera.sources.tables import read_table
 
 
@@ -27,6 +30,26 @@ def review_search_wildcard(spark: SparkSession, data_dir: str, pattern: str = "*
     return _reviews(spark, data_dir).where(search.search_wildcard("summary", pattern)).select("id", "summary")
 
 
+def review_search_word_wildcard(spark: SparkSession, data_dir: str, pattern: str = "*sel") -> DataFrame:
+    """Reviews with a word in the reviewer's name that matches ``pattern``, ignoring case."""
+    return (_reviews(spark, data_dir).where(search.search_word_wildcard("reviewer_name", pattern))
+            .select("id", "reviewer_name"))
+
+
+def product_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most distinctive words of each product's reviews: ``(asin, rank, word, n, score)``.
+
+    The score is the word's count times the logarithm of how few products have it; words that all have score 0.
+    """
+    words = _reviews(spark, data_dir).select("asin", F.explode(search_tokens("review_text")).alias("word"))
+    counts = checkpoint(words.groupBy("asin", "word").agg(F.count(F.lit(1)).alias("n")))
+    products = counts.agg(F.count_distinct("asin")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(F.lit(products) / F.col("d")), 6))
+    best = top_per_key(scored.where("score > 0"), "asin", [F.col("score").desc(), F.col("word")], k)
+    return best.select("asin", "rank", "word", "n", "score")
+
+
 def review_search_overall_range(spark: SparkSession, data_dir: str, lo: str = "3", hi: str = "4") -> DataFrame:
     df = _reviews(spark, data_dir)
     return df.where(search.search_range("overall", lo, hi, numeric=False)).select("id", "overall")
@@ -69,6 +92,21 @@ REVIEW_SEARCH_TERM_SQL = f"""
 SELECT id FROM product_reviews WHERE list_contains({_TOKENS_SQL.format(c='review_text')}, 'sel')
 """
 
+REVIEW_SEARCH_WORD_WILDCARD_SQL = f"""
+SELECT id, reviewer_name FROM product_reviews
+WHERE len(list_filter({_TOKENS_SQL.format(c='reviewer_name')}, lambda x: x LIKE '%sel')) > 0
+"""
+
+PRODUCT_KEYWORDS_SQL = f"""
+WITH t AS (SELECT asin, unnest({_TOKENS_SQL.format(c='review_text')}) AS word FROM product_reviews),
+c AS (SELECT asin, word, count(*) AS n FROM t GROUP BY ALL),
+s AS (SELECT asin, word, n,
+             round(n * ln((SELECT count(DISTINCT asin) FROM c) / count(*) OVER (PARTITION BY word)), 6) AS score FROM c),
+r AS (SELECT asin, CAST(row_number() OVER (PARTITION BY asin ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, score
+      FROM s WHERE score > 0)
+SELECT * FROM r WHERE rank <= 10
+"""
+
 REVIEW_SEARCH_WILDCARD_SQL = "SELECT id, summary FROM product_reviews WHERE summary LIKE '%tike'"
 
 REVIEW_SEARCH_OVERALL_RANGE_SQL = "SELECT id, overall FROM product_reviews WHERE overall >= '3' AND overall <= '4'"

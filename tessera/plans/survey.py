@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import parse_int, parse_long
 from tessera.operators import ordering, relational
+from tessera.operators.skew import balanced_join
 from tessera.operators.text import date_part_count
 from tessera.session import fresh_dir
-from tessera.sources.sinks import csv_sink, read_csv_text
+from tessera.sources.files import skip_header_lines
+from tessera.sources.parsing import parse_records
+from tessera.sources.sinks import csv_sink, read_csv_text, text_sink
 from tessera.sources.tables import read_table
 
 SURVEY_COLUMNS = [
@@ -61,13 +64,13 @@ def survey_treatment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_age_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (without benefits, with benefits) pair of respondents sharing the age text.
 
-    The output is the product per age by definition; the equi-join lets AQE
-    split an age that holds many respondents over several tasks.
+    The output is the product per age by definition; the pairs of a common age
+    are spread over many tasks.
     """
     df = _survey(spark, data_dir).select(*PROFILE)
-    no = _benefits(df, "N").select(*[F.col(c).alias(f"no_{c.lower()}") for c in PROFILE])
-    yes = _benefits(df, "Y").select(*[F.col(c).alias(f"yes_{c.lower()}") for c in PROFILE])
-    return no.join(yes, F.col("no_age") == F.col("yes_age"))
+    no, yes = (_benefits(df, answer).select("Age", *[F.col(c).alias(f"{side}_{c.lower()}") for c in PROFILE])
+               for answer, side in (("N", "no"), ("Y", "yes")))
+    return balanced_join(no, yes, "Age").drop("Age")
 
 
 def survey_country_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +94,19 @@ def survey_teen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.filter_between(df.where(F.col("age").isNotNull()), "age", 13, 20)
 
 
+def line_records(spark: SparkSession, path: str, rejected_dir: str | None = None) -> DataFrame:
+    """``(age, gender, country, state)`` of raw comma-separated survey lines, by position.
+
+    The first line of each file is its header.  Lines whose age is no whole number are written, whole, to
+    ``rejected_dir``.
+    """
+    lines = skip_header_lines(spark, path).select("value")
+    age = parse_long(F.get(F.split("value", ","), F.lit(1)))
+    text_sink(lines.where(age.isNull()), rejected_dir or fresh_dir(spark, "survey-rejected"))
+    fields = [("answered", "string"), ("age", "bigint"), ("gender", "string"), ("country", "string"), ("state", "string")]
+    return parse_records(lines.where(age.isNotNull()), ",", fields).drop("answered")
+
+
 def survey_gender_age_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation and sample covariance of integer age and the gender frequency index."""
     df = (_survey(spark, data_dir).select(parse_long("Age").alias("age"), "Gender")

@@ -8,7 +8,7 @@ of shuffling whole rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import year_month_key
@@ -65,6 +65,12 @@ def station_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.edges_between_vertices(trip_edges(spark, data_dir), station_ids(spark, data_dir))
 
 
+def station_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ``(src, dst)`` of stations with a trip between them, for jobs where the number of trips doesn't matter."""
+    pairs = _trips(spark, data_dir).select(F.col("start_terminal").alias("src"), F.col("end_terminal").alias("dst"))
+    return graph.edges_between_vertices(pairs.distinct(), station_ids(spark, data_dir))
+
+
 # ---- ingest and build -------------------------------------------------------------------------
 
 def validate_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -151,6 +157,27 @@ def station_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.degrees(trip_edges(spark, data_dir))
 
 
+def station_in_out_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips ending and starting at every terminal, with the attributes of those that are stations."""
+    stations = _stations(spark, data_dir).withColumnRenamed("station_id", "id")
+    n_in, n_out = (F.coalesce(c, F.lit(0)).alias(c) for c in ("in_degree", "out_degree"))
+    return (stations.join(graph.both_degrees(trip_edges(spark, data_dir)), "id", "full")
+            .select("id", "name", "lat", "long", "dockcount", "landmark", "installation", n_in, n_out)
+            .withColumn("degree", F.col("in_degree") + F.col("out_degree")))
+
+
+def bike_relocation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(from_id, to_id, n_moves)``: how often bikes were carried between terminals outside of trips.
+
+    A bike was moved when a trip starts elsewhere than the bike's trip before it ended.
+    """
+    trips = validate_trips(_trips(spark, data_dir))[0].select(
+        "trip_id", "bike_no", "start_ts", "start_terminal", "end_terminal").distinct()
+    earlier = F.lag("end_terminal").over(Window.partitionBy("bike_no").orderBy("start_ts", "trip_id"))
+    moves = trips.select(earlier.alias("from_id"), F.col("start_terminal").alias("to_id")).where("from_id <> to_id")
+    return moves.groupBy("from_id", "to_id").agg(F.count(F.lit(1)).alias("n_moves"))
+
+
 def sink_station_ratio(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Terminals with the highest in/out ratio among those with both; ties by id."""
     best = graph.degree_ratio(trip_edges(spark, data_dir), k)
@@ -164,7 +191,7 @@ def three_cycle_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.triangle_counts(station_ids(spark, data_dir), station_graph_edges(spark, data_dir))
+    return graph.triangle_counts(station_ids(spark, data_dir), station_links(spark, data_dir))
 
 
 def pagerank_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +221,7 @@ def landmark_shortest_paths(spark: SparkSession, data_dir: str, landmarks: list[
     if landmarks is None:
         landmarks = [70, _smallest_station(spark, data_dir)]
     marks = spark.createDataFrame([(int(x),) for x in set(landmarks)], "id bigint").join(ids, "id", "left_semi")
-    reversed_adj = station_graph_edges(spark, data_dir).select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    reversed_adj = station_links(spark, data_dir).select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     found = graph.frontier_search(reversed_adj, marks.select(F.col("id").alias("root"), "id"))
     return found.select("id", F.col("root").alias("landmark"), F.col("hops").cast("int").alias("hops"))
 
@@ -206,7 +233,7 @@ def station_reachability(spark: SparkSession, data_dir: str, sources: list[int]
         seeds = ids.orderBy("id").limit(6)
     else:
         seeds = spark.createDataFrame([(int(x),) for x in set(sources)], "id bigint").join(ids, "id", "left_semi")
-    found = graph.frontier_search(station_graph_edges(spark, data_dir), seeds.select(F.col("id").alias("root"), "id"))
+    found = graph.frontier_search(station_links(spark, data_dir), seeds.select(F.col("id").alias("root"), "id"))
     return found.select(F.col("root").alias("source"), "id")
 
 
@@ -216,7 +243,7 @@ def bfs_to_small_stations(spark: SparkSession, data_dir: str, source: int = 70,
     stations = read_table(spark, data_dir, "dock_stations").distinct()
     ids = stations.select(F.col("station_id").alias("id")).distinct()
     targets = stations.where(F.col("dockcount") < max_docks).select(F.col("station_id").alias("id"))
-    edges = graph.edges_between_vertices(trip_edges(spark, data_dir), ids)
+    edges = station_links(spark, data_dir)
     if ids.where(F.col("id") == source).isEmpty():
         return spark.createDataFrame([], "target bigint, hops int, path array<bigint>")
     return graph.shortest_paths_to_targets(edges, source, targets, max_hops)
@@ -367,3 +394,21 @@ FROM v
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip rows that fail validation, with trip id, source file and reason."""
     return validate_trips(_trips(spark, data_dir))[1]
+
+STATION_IN_OUT_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM trip_log),
+i AS (SELECT end_terminal AS id, count(*) AS n FROM e GROUP BY 1),
+o AS (SELECT start_terminal AS id, count(*) AS n FROM e GROUP BY 1),
+s AS (SELECT DISTINCT station_id AS id, name, lat, long, dockcount, landmark, installation FROM dock_stations),
+v AS (SELECT id FROM i UNION SELECT id FROM o UNION SELECT id FROM s)
+SELECT id, name, lat, long, dockcount, landmark, installation, coalesce(i.n, 0) AS in_degree,
+       coalesce(o.n, 0) AS out_degree, coalesce(i.n, 0) + coalesce(o.n, 0) AS degree
+FROM v LEFT JOIN s USING (id) LEFT JOIN i USING (id) LEFT JOIN o USING (id)
+"""
+
+BIKE_RELOCATION_FLOWS_SQL = f"""
+WITH t AS ({TRIP_INGEST_SQL}),
+m AS (SELECT lag(end_terminal) OVER (PARTITION BY bike_no ORDER BY start_ts, trip_id) AS from_id, start_terminal AS to_id
+      FROM t)
+SELECT from_id, to_id, count(*) AS n_moves FROM m WHERE from_id <> to_id GROUP BY ALL
+"""

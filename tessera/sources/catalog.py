@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-# How a table's files spell NULL.
-NULL_TEXT = "\\N"
+# How a table's files spell NULL: a code point that never stands for a character, so no text can equal it.
+NULL_TEXT = "\ufdd0"
 
 
 def _options_sql(options: dict[str, str]) -> str:
@@ -35,10 +35,10 @@ def create_delimited_table(spark: SparkSession, database: str, table: str, ddl:
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     name = f"{database}.{table}"
-    # Blanks at either end of a value are data; quotes are doubled inside quoted values;
-    # NULL is stored as \N (as text tables customarily do), so empty text stays empty text.
+    # Blanks at either end of a value are data; quotes are doubled inside quoted values, which may hold line
+    # breaks; NULL has a spelling of its own, so empty text stays empty text.
     opts = {"sep": sep, "header": str(header).lower(), "mode": "PERMISSIVE", "quote": '"', "escape": '"',
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": NULL_TEXT}
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": NULL_TEXT, "multiLine": "true", "lineSep": "\n"}
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv "
               f"OPTIONS ({_options_sql(opts)}) LOCATION '{location}'")
     if properties:
@@ -48,15 +48,18 @@ def create_delimited_table(spark: SparkSession, database: str, table: str, ddl:
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], ddl: str, sep: str = ",",
-                   header: bool = True) -> DataFrame:
+                   header: bool = True, line_breaks: bool = True) -> DataFrame:
     """Delimited files under a declared schema; a cell that does not fit becomes NULL.
 
     With ``header`` the first line of every file is skipped.  An unquoted
-    empty field (or ``\\N``) is NULL; a quoted empty field is empty text.
+    empty field is NULL; a quoted empty field is empty text.  Quoted values may
+    hold line breaks, so one task reads a whole file.  Large files whose values
+    are known to hold none are split over tasks with ``line_breaks=False``.
     """
     return (spark.read.schema(ddl)
             .option("sep", sep).option("header", header).option("mode", "PERMISSIVE")
             .option("quote", '"').option("escape", '"').option("nullValue", NULL_TEXT)
+            .option("multiLine", line_breaks).option("lineSep", "\n")
             .csv(list(paths) if not isinstance(paths, str) else paths))
 
 

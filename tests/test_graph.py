@@ -3,6 +3,7 @@ import random
 from collections import Counter, deque
 
 import numpy as np
+import pytest
 
 from tessera.operators import graph
 
@@ -151,3 +152,16 @@ def test_distances_as_map(spark):
     rows = spark.createDataFrame([(1, 70, 2), (1, 5, 0), (2, 70, 1)], "id bigint, landmark bigint, hops int")
     got = {r.id: dict(r.distances) for r in graph.distances_as_map(rows).collect()}
     assert got == {1: {70: 2, 5: 0}, 2: {70: 1}}
+
+
+def test_unfinished_ranks_are_an_error(spark):
+    vertices = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    weights = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (3, 1, 1)], "src long, dst long, w long")
+    with pytest.raises(RuntimeError):
+        graph.pagerank(vertices, weights, tol=1e-12, max_iter=2)
+
+
+def test_long_path_is_searched_to_its_end(spark):
+    edges = spark.createDataFrame([(k, k + 1) for k in range(20)], "src long, dst long")
+    found = graph.frontier_search(edges, spark.createDataFrame([(0, 0)], "root long, id long"))
+    assert sorted((r["id"], r["hops"]) for r in found.collect()) == [(k, k) for k in range(21)]

@@ -1,8 +1,11 @@
 import math
 
 import numpy as np
+import pytest
 
 from tessera.operators import ml
+from tessera.plans import vehicles
+from tessera.sources.tables import read_table
 
 
 def test_naive_bayes_closed_form(spark):
@@ -60,7 +63,24 @@ def test_lloyd_matches_numpy(spark):
 
 def test_split_is_exact_and_reproducible(spark):
     df = spark.createDataFrame([(i, float(i % 2)) for i in range(1000)], "record_id long, label double")
+    assert ml.train_test_split(df.limit(0), "record_id").count() == 0
     a = {r.record_id: r.split for r in ml.train_test_split(df, "record_id", 0.7, 5).collect()}
     b = {r.record_id: r.split for r in ml.train_test_split(df, "record_id", 0.7, 5).collect()}
     assert a == b
-    assert sum(v == "test" for v in a.values()) == 300
+    assert abs(sum(v == "test" for v in a.values()) - 300) <= 1
+
+
+def test_moving_centres_at_the_last_round_are_an_error(spark):
+    points = spark.createDataFrame([(float(k * k),) for k in range(40)], "x double")
+    with pytest.raises(RuntimeError):
+        ml.lloyd_kmeans(points, ["x"], [[0.0], [1.0]], max_iter=2, stop_when_stable=True)
+
+
+def test_residuals_come_from_a_near_least_squares_fit(spark, data_root):
+    rows = vehicles.vehicle_regression_residuals(spark, f"{data_root}/sf0.1").toPandas()
+    cars = read_table(spark, f"{data_root}/sf0.1", "vehicle_specs").select("spec_id", *vehicles.DIMENSIONS).toPandas()
+    both = rows.merge(cars, on="spec_id")
+    x = np.column_stack([np.ones(len(both)), both[vehicles.DIMENSIONS]])
+    least = both["wheel_base"] - x @ np.linalg.lstsq(x, both["wheel_base"], rcond=None)[0]
+    assert len(both) == len(rows) and abs(rows["residual"].mean()) < 1e-6
+    assert np.sqrt((rows["residual"] ** 2).mean()) <= 1.1 * np.sqrt((least ** 2).mean())

@@ -1,7 +1,7 @@
 import numpy as np
 
 from tessera.operators import numeric
-from tessera.operators.skew import heavy_keys, salted_join
+from tessera.operators.skew import balanced_join, heavy_keys
 
 
 def _entries(spark, rows):
@@ -49,8 +49,8 @@ def test_matrix_matches_dense_product_with_salting(spark):
     cells = numeric.resolve_cells(cells, "first")
     mm = cells.where("tag = 'M'").selectExpr("i", "j", "v AS mv")
     nn = cells.where("tag = 'N'").selectExpr("i AS j", "j AS k", "v AS nv")
-    assert heavy_keys(mm, "j", share=0.3, min_rows=1) == [0]
-    joined = salted_join(mm, nn, "j", spread_by="i", salts=4, share=0.3, min_rows=1)
+    assert heavy_keys(mm, nn, "j", share=0.3) == [0]
+    joined = balanced_join(mm, nn, "j", cuts=4, share=0.3)
     got = {}
     for r in joined.collect():
         got[(r.i, r.k)] = got.get((r.i, r.k), 0.0) + r.mv * r.nv

@@ -17,6 +17,21 @@ def test_proximity_needs_slop(spark):
     assert _ids(df, search.search_proximity("t", ["song", "song"], 5)) == []
 
 
+def test_proximity_of_three_terms_in_any_order(spark):
+    df = spark.createDataFrame([(1, "a b c"), (2, "c b a"), (3, "a x x b x c"), (4, "b c"), (5, "a " * 3000 + "b c")],
+                               "id int, t string")
+    assert _ids(df, search.search_proximity("t", ["a", "b", "c"], 0)) == [1, 5]
+    assert _ids(df, search.search_proximity("t", ["a", "b", "c"], 3)) == [1, 3, 5]
+    assert _ids(df, search.search_proximity("t", ["A", "B", "C"], 4)) == [1, 2, 3, 5]
+
+
+def test_word_wildcard_matches_whole_words(spark):
+    df = spark.createDataFrame([(1, "Kesel Moro"), (2, "Moro KESEL"), (3, "Selmo Moro"), (4, None), (5, "x_sel")],
+                               "id int, name string")
+    assert _ids(df, search.search_word_wildcard("name", "*Sel")) == [1, 2, 5]
+    assert _ids(df, search.search_word_wildcard("name", "m?ro")) == [1, 2, 3]
+
+
 def test_term_exact_wildcard_range(spark):
     df = spark.createDataFrame([(1, "Sel, tike", "3.0", "A Customer"), (2, "selx", "4.0", "a customer"),
                                 (3, None, "30", None), (4, "x%y", "2.5", "Maria")],

@@ -43,7 +43,8 @@ def test_table_create_load_insert_describe(spark, scratch):
     files = os.path.join(scratch, "files")
     rows = [("distributer_id", "distributer_name", "amt_IN", "amy_OUT", None, None, None),
             ("01", "Kestrel Fuels ", "$1.00", "$2.00", 5, 6, 2000), ("02", "b", "$1", "$2", None, 1, 1999),
-            ("04", "", None, "it's \\N-free", 1, None, 2002)]
+            ("04", "", None, "it's \\N-free", 1, None, 2002),
+            ("05", "two\nlines", "\\N", "a \"quoted\"\r\nbreak ", 1, 1, 2003)]
     src = spark.createDataFrame(rows, "distributer_id string, distributer_name string, amt_in string, "
                                       "amt_out string, vol_in int, vol_out int, year int")
     csv_sink(src.coalesce(1), files)
@@ -58,14 +59,14 @@ def test_table_create_load_insert_describe(spark, scratch):
     catalog.load_delimited_files(spark, files, name, header_column="distributer_id")
     assert sorted(map(tuple, spark.table(name).collect()), key=str) == sorted(rows[1:], key=str)
     catalog.load_delimited_files(spark, files, name, header_column="distributer_id")
-    assert spark.table(name).count() == 6
+    assert spark.table(name).count() == 8
     catalog.insert_rows(spark, name, [("03", "c", "$0", "$0", "7", 8, 2001)])
     catalog.insert_rows(spark, name, [])
     assert spark.table(name).where("distributer_id = '03' AND vol_in = 7").count() == 1
     cols = [(r.position, r.col_name, r.data_type) for r in catalog.describe_table(spark, name).collect()]
     assert cols[4] == (5, "vol_in", "int") and len(cols) == 7
     stats = catalog.table_statistics(spark, name).first()
-    assert stats.n_rows == 7 and stats.size_bytes > 0
+    assert stats.n_rows == 9 and stats.size_bytes > 0
     spark.sql(f"DROP TABLE {name}")
 
 

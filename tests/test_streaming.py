@@ -36,6 +36,22 @@ def test_landing_survives_restart(spark, scratch):
     assert again.groupBy("source_file", "line_no").count().where("count > 1").count() == 0
 
 
+def test_files_with_old_dates_land_after_a_restart(spark, scratch):
+    import glob
+    import time
+
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    _write_file(spark, landing, "log_a.txt", *FILES["log_a.txt"])
+    streams.ingest_lines(spark, landing, table, ckpt)
+    _write_file(spark, landing, "log_b.txt", *FILES["log_b.txt"])
+    old = time.time() - 10 * 86400
+    for path in glob.glob(os.path.join(landing, "log=log_b.txt", "*.parquet")):
+        os.utime(path, (old, old))
+    for _ in range(2):
+        assert streams.ingest_lines(spark, landing, table, ckpt).count() == 5
+
+
 def test_per_batch_counts_equal_batch_operator(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
