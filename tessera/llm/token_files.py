@@ -35,6 +35,11 @@ PAGE = 1 << 17
 _HEAD = struct.Struct("<IBH")
 
 
+def _word(width: int) -> str:
+    """The shortest integer type that holds offsets of ``width`` bits."""
+    return "<u2" if width <= 16 else "<u4"
+
+
 def pack(ids: np.ndarray) -> bytes:
     """The payload of a page of unsigned 32-bit ``ids``."""
     blocks, starts = [], [0]
@@ -44,7 +49,7 @@ def pack(ids: np.ndarray) -> bytes:
         part = part - low
         width = int(np.partition(part, k := int(FIT * (len(part) - 1)))[k]).bit_length()
         over = np.flatnonzero(part >> np.uint32(width)) if width < 32 else np.empty(0, np.int64)
-        bits = np.unpackbits(part.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+        bits = np.unpackbits(part.astype(_word(width)).view(np.uint8).reshape(len(part), -1), axis=1, bitorder="little")[:, :width]
         blocks.append(_HEAD.pack(low, width, len(over)) + np.packbits(bits, bitorder="little").tobytes()
                       + over.astype("<u2").tobytes() + part[over].astype("<u4").tobytes())
         starts.append(starts[-1] + len(blocks[-1]))
@@ -60,10 +65,11 @@ def unpack_block(payload: bytes, k: int) -> np.ndarray:
     low, width, over = _HEAD.unpack_from(payload, at)
     at += _HEAD.size
     packed = -(-n * width // 8)
-    bits = np.zeros((n, 32), np.uint8)
+    word = np.dtype(_word(width))
+    bits = np.zeros((n, 8 * word.itemsize), np.uint8)
     bits[:, :width] = np.unpackbits(np.frombuffer(payload, np.uint8, packed, at), count=n * width,
                                     bitorder="little").reshape(n, width)
-    part = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    part = np.packbits(bits, axis=1, bitorder="little").view(word).ravel().astype("<u4")
     at += packed
     part[np.frombuffer(payload, "<u2", over, at)] = np.frombuffer(payload, "<u4", over, at + 2 * over)
     return part + np.uint32(low)

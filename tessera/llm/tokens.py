@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 #: Pieces that a process remembers before it starts afresh; bounds memory only.
 KNOWN_LIMIT = 700_000
 #: Bytes of text encoded at a time; a longer text is a part of its own.
-PART_BYTES = 4 << 20
+PART_BYTES = 8 << 20
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -95,7 +95,7 @@ class Encoder:
         apart = pc.replace_substring_regex(pc.binary_join_element_wise(_CLOSE, texts, ""), _MARK, _MARK_APART)
         split = pc.split_pattern(apart, " ")
         coded, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-        pieces = coded.dictionary.to_pylist()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn([x for x in pieces if x not in self.numbers])
         numbers = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
         starts, lengths = self.starts[numbers], self.lengths[numbers]
