@@ -80,14 +80,14 @@ class Encoder:
             self._add_each(words)
 
     def _learn(self, pieces: Sequence[str]) -> None:
-        bound = [x for x in pieces if not x or x[0].isspace()]  # after a blank, white space makes a run with it
-        if bound:
-            self._add(bound, np.empty(0, "<u4"), np.zeros(len(bound), np.int64))
-            self.starts[-len(bound):] = -1
         if words := [x for x in pieces if x.isalpha()]:
             self._add_words(words)
-        if others := [x for x in pieces if x and not x[0].isspace() and not x.isalpha()]:
+        rest = [x for x in pieces if not x.isalpha()]
+        if others := [x for x in rest if x and not x[0].isspace()]:
             self._add_each(others)
+        if bound := [x for x in rest if not x or x[0].isspace()]:  # after a blank, white space makes a run with it
+            self._add(bound, np.empty(0, "<u4"), np.zeros(len(bound), np.int64))
+            self.starts[-len(bound):] = -1
 
     def _encode(self, texts: pa.Array) -> list[bytes]:
         if len(self.numbers) > KNOWN_LIMIT:
