@@ -1,9 +1,9 @@
 """Passages of lines that repeat across documents, removed but for their first place.
 
-Each text is cut into chunks of lines at places that the lines themselves choose: a hash over the hashes of two
-neighbouring lines marks a boundary.  The same passage is therefore cut the same way wherever it stands.  A line of
-``LONG_LINE`` words or more is a chunk of its own.  Chunks whose hash recurs are compared by their bytes, and all but
-the first are taken out.
+A passage is a run of whole lines with ``LEAST_WORDS`` words or more.  From every line the shortest such run that begins
+there, and the shortest that ends there, is compared with those of all other lines by a 128-bit digest.  These runs
+depend on their own lines only, and those inside a longer repeated passage cover all of it: it is found whole, however
+short its lines are and whatever stands around it.
 """
 
 from __future__ import annotations
@@ -13,65 +13,89 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
-#: One line pair in so many marks a boundary.
-SPACING = 3
-#: Words from which a single line counts as a passage.
-LONG_LINE = 40
+#: Words from which repeated lines count as a passage.  Each line counts as one at least, so no run has more lines.
+LEAST_WORDS = 40
+#: Bytes that count as a word in lines with few blanks, as in scripts that do not set words apart.
+WORD_BYTES = 12
 
-#: Stands before the first line of a chunk while a text is cut.
-_MARK = "\x01"
+#: A run is one number: its first line times this, plus how many lines it has.
+_RUN = 64
 
 
-def _chunks(text: Column) -> Column:
-    """The chunks of ``text`` in order; joined by line breaks they are the text again."""
-    lines = F.split(text, "\n", -1)
-    before = F.concat(F.array(F.lit(None).cast("string")), lines)
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
-    def marked(line: Column, above: Column) -> Column:
-        code = F.xxhash64(F.xxhash64(above), F.xxhash64(line))
-        # A line that begins with the mark itself always starts a chunk, so taking one mark off restores the text.
-        starts = (above.isNull() | _is_long(line) | _is_long(above) | (F.pmod(code, F.lit(SPACING)) == 0)
-                  | line.startswith(_MARK))
-        return F.when(starts, F.concat(F.lit(_MARK), line)).otherwise(line)
 
-    # ``before`` is one longer than ``lines``; the null that pairs with its last entry is left out of the join.
-    whole = F.array_join(F.zip_with(lines, before, marked), "\n")
-    return F.transform(F.split(whole, f"\n(?={_MARK})", -1), lambda chunk: F.substr(chunk, F.lit(2)))
+def _reach(words: Column) -> Column:
+    """For each line, how many lines from there on have LEAST_WORDS words together; null if all that follow have fewer."""
+    def add(sum_: Column, more: Column) -> Column:
+        return F.when(sum_["words"] >= LEAST_WORDS, sum_).otherwise(
+            F.struct((sum_["words"] + more).alias("words"), (sum_["lines"] + 1).alias("lines")))
 
+    def count(own: Column, k: Column) -> Column:
+        none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"))
+        return F.when(own >= LEAST_WORDS, 1).otherwise(F.aggregate(
+            F.slice(words, k + 1, LEAST_WORDS), none, add, lambda s: F.when(s["words"] >= LEAST_WORDS, s["lines"])))
 
-def _is_long(line: Column) -> Column:
-    return F.size(F.split(line, " ")) >= LONG_LINE
+    return F.transform(words, count)
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, k, words)``: chunks that an earlier document, or the same one further up, has as well."""
-    chunks = (docs.select("doc_id", F.posexplode(_chunks(F.col("text"))).alias("k", "chunk"))
-              .where("doc_id is not null").where(F.contains("chunk", F.lit("\n")) | _is_long(F.col("chunk")))
-              .withColumn("code", F.xxhash64("chunk")))
-    recurring = chunks.groupBy("code").agg(F.count("code").alias("n")).where("n > 1").select("code")
-    chunks = chunks.join(recurring, "code", "left_semi")
-    first = chunks.groupBy("code", "chunk").agg(F.min(F.struct("doc_id", "k")).alias("first"), F.count("k").alias("n"))
-    return (chunks.join(first.where("n > 1"), ["code", "chunk"])
-            .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("k") != F.col("first.k")))
-            .select("doc_id", "k", F.size(F.split("chunk", r"\s+")).alias("words")).distinct())
+def _runs(words: Column, backward: Column) -> Column:
+    """The shortest passages that begin or end at each line; ``backward`` is ``words`` from the last line to the first."""
+    begin = F.transform(_reach(words), lambda n, k: k.cast("long") * _RUN + n)
+    end = F.transform(_reach(backward), lambda n, k: (F.size(words) - k - n).cast("long") * _RUN + n)
+    return F.array_compact(F.array_distinct(F.concat(begin, end)))
+
+
+def _first_line(run: Column) -> Column:
+    return F.shiftright(run, 6).cast("int")
+
+
+def _n_lines(run: Column) -> Column:
+    return F.pmod(run, F.lit(_RUN)).cast("int")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``(doc_id, run)``: passages that an earlier document, or the same one further up, has as well."""
+    def words(line: Column) -> Column:
+        return F.greatest(F.size(F.split(line, " ")), F.floor(F.octet_length(line) / WORD_BYTES).cast("int"))
+
+    lines = docs.where("doc_id is not null and text is not null").select("doc_id", _lines(F.col("text")).alias("lines"))
+    lines = lines.select("doc_id", F.transform("lines", words).alias("words"), F.transform("lines", F.md5).alias("codes"))
+    lines = lines.select("*", F.reverse("words").alias("backward"))
+    lines = lines.select("doc_id", "codes", _runs(F.col("words"), F.col("backward")).alias("runs"))
+    coded = F.transform("runs", lambda run: F.struct(run.alias("run"), F.unhex(F.md5(F.array_join(
+        F.slice("codes", _first_line(run) + 1, _n_lines(run)), ""))).alias("code")))
+    runs = lines.select("doc_id", F.inline(coded))
+    first = runs.groupBy("code").agg(F.min(F.struct("doc_id", "run")).alias("first"), F.count("run").alias("n"))
+    # In one document, a repeat that overlaps the first place would take lines from it.
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (
+        _first_line(F.col("run")) >= _first_line(F.col("first.run")) + _n_lines(F.col("run")))
+    return runs.join(first.where("n > 1"), "code").where(later).select("doc_id", "run")
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed_words``, how many words that were.
 
-    A passage is two or more lines between boundaries, or one long line.  It stays in the document with the
-    smallest ``doc_id`` that has it, where it stands first.  All other columns and rows are kept; an input column
-    called ``removed_words`` is replaced.  A text that consists of repeated passages becomes empty, a null text
-    stays null, and rows without ``doc_id`` keep their text.  Rows with equal ``doc_id`` count as one document.
+    A passage is a run of lines with LEAST_WORDS words or more.  It stays in the document with the smallest
+    ``doc_id`` that has it, where it stands first.  All other columns and rows are kept; an input column called
+    ``removed_words`` is replaced.  A text that consists of repeated passages becomes empty, a null text stays null,
+    and rows without ``doc_id`` keep their text.  Rows with equal ``doc_id`` count as one document.
     """
-    gone = repeated_chunks(docs).groupBy("doc_id").agg(
-        F.collect_set("k").alias("gone"), F.sum("words").alias("words"))
+    gone = repeated_runs(docs).groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+    gone = gone.select("doc_id", F.array_distinct(F.flatten(F.transform("runs", lambda run: F.sequence(
+        _first_line(run), _first_line(run) + _n_lines(run) - 1)))).alias("gone"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    rows = rows.join(gone.hint("shuffle_hash"), F.col("id") == F.col("doc_id"), "left").drop("doc_id")
-    kept = F.filter(_chunks(F.col("row.text")), lambda chunk, k: ~F.array_contains("gone", k))
-    text = F.when(F.col("gone").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("row.text"))
-    return rows.select(F.col("row").withField("text", text)
-                       .withField("removed_words", F.coalesce("words", F.lit(0))).alias("row")).select("row.*")
+    rows = rows.join(gone.hint("shuffle_hash"), F.col("id") == F.col("doc_id"), "left")
+    rows = rows.select("row", "gone", F.when(F.col("gone").isNotNull(), _lines(F.col("row.text"))).alias("lines"))
+
+    def joined(places: Column) -> Column:
+        return F.array_join(F.transform(places, lambda k: F.get("lines", k)), "\n")
+
+    kept = joined(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"))
+    text = F.when(F.col("lines").isNotNull(), kept).otherwise(F.col("row.text"))
+    words = F.when(F.col("lines").isNotNull(), F.regexp_count(joined(F.col("gone")), F.lit(r"\S+"))).otherwise(0)
+    return rows.select(F.col("row").withField("text", text).withField("removed_words", words).alias("row")).select("row.*")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

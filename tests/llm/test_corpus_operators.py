@@ -92,6 +92,25 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert found == {1: rows[0][1], 2: "gamma", 3: rows[2][1], 4: "beta"}
 
 
+def test_repeated_runs_of_short_lines_go_whole(spark):
+    rng = random.Random(5)
+
+    def lines(n: int) -> list[str]:
+        return [" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(1, 12))) for _ in range(n)]
+
+    rows, left, seen = [], {}, []
+    for i in range(40):
+        above, below, passage = lines(3), lines(3), lines(30)
+        rows += [(2 * i, "\n".join(lines(2) + passage + lines(2))), (2 * i + 1, "\n".join(above + passage + below))]
+        left[2 * i], left[2 * i + 1] = rows[-2][1], "\n".join(above + below)
+        seen.append(len(" ".join(passage).split()))
+    rows.append((100, "\n".join(["again and again"] * 40)))
+    left[100] = "\n".join(["again and again"] * 14)
+    found = line_chunks.without_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == left
+    assert [r["removed_words"] for r in sorted(found) if r["doc_id"] % 2] == seen
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 5000])
 def test_packed_blocks_round_trip(n):
     ids = np.random.default_rng(n).integers(0, 50_000, n).astype("<u4")
