@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (contamination, identifiers, languages, licences, line_chunks, neighbours, packing,
                          similar_texts, token_files, toxicity)
 from tessera.llm.tokens import Encoder, share_tokenizer
@@ -235,3 +236,10 @@ def test_checksums_are_of_little_endian_ids(spark, tmp_path):
         want.append((doc_id, start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
     assert found == want
+
+
+def test_copies_of_whole_texts_leave_no_fragment(spark):
+    text = "\n".join(" ".join(words.split()[:k % 9 + 1]) for k, words in enumerate(_texts(8, 30, 9)))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"new\n{text}")], SCHEMA).withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == {1: text, 3: "new"}
