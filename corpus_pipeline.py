@@ -13,14 +13,19 @@ from tessera.llm import contamination, languages, line_chunks, packing, similar_
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
-#: Share of a document's words that must be in its language.
-LEAST_IN_LANGUAGE = 0.3
+#: Share of a document's words that must be more like one language than another.
+LEAST_CLEAR = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts without a letter, and those whose words belong to no language in particular."""
+    """Drops texts without a letter, and those whose words belong to no language in particular.
+
+    If the labels don't teach to tell languages apart, all texts with letters stay.
+    """
     model = languages.fit_languages(docs, docs["text"].isNotNull())
-    found = languages.predict_languages(docs, model).where(f"lang_pred <> 'und' and score >= {LEAST_IN_LANGUAGE}")
+    if not model.learned:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.predict_languages(docs, model).where(f"lang_pred <> 'und' and clear >= {LEAST_CLEAR}")
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
 
 

@@ -27,6 +27,8 @@ CHAIN = 64
 RUN = 16
 FEATURES = 1 << 17
 PASSES = 40
+#: A word tells languages apart if one is so many times as likely as another.
+CLEAR = 2
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -84,6 +86,11 @@ class Model:
         self.weights = np.zeros((FEATURES, len(labels)), np.float32)
         self.moves = np.zeros((len(labels), len(labels)))
 
+    @property
+    def learned(self) -> bool:
+        """Whether the model can tell languages apart; it can't with fewer than two, or without a labelled word."""
+        return bool(self.weights.any())
+
     def emissions(self, found: list[str]) -> np.ndarray:
         feature, start = features(found)
         return np.add.reduceat(self.weights[feature], start, axis=0)
@@ -91,28 +98,29 @@ class Model:
     def fit(self, texts: list[list[str]], label: list[int]) -> Model:
         """Gradient ascent on the likelihood of chains, some mixed from runs of different texts."""
         rng, L = np.random.default_rng(0), len(self.labels)
-        runs = [(t[k:k + RUN], y) for t, y in zip(texts, label) for k in range(0, len(t) - RUN + 1, RUN)]
+        runs = [(t[k:k + RUN], y) for t, y in zip(texts, label) for k in range(0, len(t), RUN)]
         if not runs:
             return self
         mixed = rng.permutation(len(runs))[:len(runs) // 8]
         order = np.arange(len(runs))
         order[np.sort(mixed)] = mixed
-        order = order[:max(1, len(order) // (CHAIN // RUN)) * (CHAIN // RUN)]
         vocabulary: dict[str, int] = {}
         token = np.array([vocabulary.setdefault(w, len(vocabulary)) for k in order for w in runs[k][0]])
-        gold = np.repeat([runs[k][1] for k in order], RUN)
+        gold = np.repeat([runs[k][1] for k in order], [len(runs[k][0]) for k in order])
         width = min(CHAIN, len(token))
-        token, gold = token.reshape(-1, width), gold.reshape(-1, width)
+        rest = -len(token) % width  # places that the last chain leaves empty
+        inside = np.pad(np.ones(len(token), bool), (0, rest)).reshape(-1, width)
+        token, gold = np.pad(token, (0, rest)).reshape(-1, width), np.pad(gold, (0, rest)).reshape(-1, width)
         target = np.eye(L)[gold]
         wanted = np.zeros((L, L))
-        np.add.at(wanted, (gold[:, :-1], gold[:, 1:]), 1)
+        np.add.at(wanted, (gold[:, :-1][inside[:, 1:]], gold[:, 1:][inside[:, 1:]]), 1)
         feature, start = features(list(vocabulary))
         per_word = np.diff([*start, len(feature)])
         squares, move_squares = np.full((FEATURES, L), 1e-6, np.float32), np.full((L, L), 1e-6)
         for _ in range(PASSES):
             emission = np.add.reduceat(self.weights[feature], start, axis=0)
-            chance, moved = forward_backward(_scores(emission[token]), np.full(len(token), width), np.exp(self.moves))
-            miss = (target - chance).reshape(-1, L)
+            chance, moved = forward_backward(_scores(emission[token]), inside.sum(axis=1), np.exp(self.moves))
+            miss = ((target - chance) * inside[:, :, None]).reshape(-1, L)
             for y in range(L):
                 by_word = np.bincount(token.ravel(), miss[:, y], len(vocabulary))
                 slope = np.bincount(feature, np.repeat(by_word, per_word), FEATURES) - 0.1 * self.weights[:, y]
@@ -143,7 +151,7 @@ def _label(shared):
         known, scores = _Words(), np.empty((0, L))
         for part in parts:
             shares = np.zeros((len(part), L))
-            counts = np.zeros(len(part), np.int64)
+            counts, clear = np.zeros(len(part), np.int64), np.zeros(len(part))
             texts = part["text"]
             for at in range(0, len(part), 256):
                 if len(known) > TABLE_LIMIT:
@@ -172,12 +180,16 @@ def _label(shared):
                     spot = np.where(inside, first[span][:, None] + place, 0)
                     chance, _ = forward_backward(scores[flat[spot]], length[span], moves)
                     np.add.at(shares, at + owner[span], (chance * inside[:, :, None]).sum(axis=1))
+                    if L > 1:
+                        apart = chance.max(axis=2) >= CLEAR * chance.min(axis=2)
+                        np.add.at(clear, at + owner[span], (apart & inside).sum(axis=1))
             best = shares.argmax(axis=1) if L else counts
             some = (counts > 0) & (L > 0)
             score = np.where(some, shares.max(axis=1, initial=0) / np.maximum(counts, 1), 0)
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array([model.labels[b] if s else "und" for b, s in zip(best, some)], pa.string()),
-                 pa.array(np.clip(score, 0, 1))], names=["doc_id", "lang_pred", "score"])
+                 pa.array(np.clip(score, 0, 1)), pa.array(clear / np.maximum(counts, 1))],
+                names=["doc_id", "lang_pred", "score", "clear"])
     return run
 
 
@@ -197,13 +209,15 @@ def fit_languages(docs: DataFrame, learn: Column) -> Model:
 
 
 def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, lang_pred, score`` for each row of ``docs(doc_id, text)``, from the text alone.
+    """``doc_id, lang_pred, score, clear`` for each row of ``docs(doc_id, text)``, from the text alone.
 
     ``score`` is the share of words in that language.  A text that is null or has no letter is ``und`` with score 0,
-    as is every text if the model has no language.  Other columns are ignored and repeated rows kept.
+    as is every text if the model has no language.  ``clear`` is the share of words that tell languages apart,
+    those common to some of them included; words unlike all of them don't, however many there are.  It is 0 if the model could not learn to tell languages apart.  Other
+    columns are ignored and repeated rows kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text").mapInArrow(_label(shared), "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(_label(shared), "doc_id long, lang_pred string, score double, clear double")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -243,3 +243,14 @@ def test_copies_of_whole_texts_leave_no_fragment(spark):
     docs = spark.createDataFrame([(1, text), (2, text), (3, f"new\n{text}")], SCHEMA).withColumn("n_chars", F.length("text").cast("long"))
     kept = corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()
     assert {r["doc_id"]: r["text"] for r in kept} == {1: text, 3: "new"}
+
+
+@pytest.mark.parametrize("labels", [[], ["a"], ["a", "b"], ["a", "b", "c", "d", "e"]])
+def test_short_messages_stay_however_many_languages(spark, labels):
+    letters = ["abcd", "efgh", "ijkl", "mnop", "qrst"]
+    rng = random.Random(2)
+    rows = [(20 * y + k, " ".join("".join(rng.choices(letters[y], k=5)) for _ in range(6)), labels[y] if labels else None)
+            for y in range(max(1, len(labels))) for k in range(20)]
+    docs = spark.createDataFrame([*rows, (900, "12 !!", None), (901, "uvwxyz zyxwvu vwxzuy", None)], f"{SCHEMA}, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows} | ({901} if len(labels) < 2 else set())
