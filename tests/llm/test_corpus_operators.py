@@ -186,6 +186,20 @@ def test_licences_are_named_and_clean_text_is_not(spark):
     assert sorted((r["doc_id"], r["licence"], r["first_word"]) for r in found) == [(1, "CC-BY-NC-4.0", 1), (3, "GPL-2.0", 0)]
 
 
+@pytest.mark.parametrize("licence, text", [
+    ("MIT", "Licensed under the MIT License"), ("ISC", "Released under the ISC licence."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version."),
+    ("AGPL-3.0", "It is distributed under the GNU Affero General Public License v3.0"), ("CC-BY-3.0", "Licensed under CC BY 3.0."),
+    ("GPL-1.0-or-later", "Licensed under the terms of the GNU General Public License."),
+    ("BSD-2-Clause", licences._BSD_2 + " THIS SOFTWARE IS PROVIDED AS IS"),
+    ("BSD-3-Clause", licences._BSD_2 + " * " + licences._BSD_3), (None, "Licensed under the Acme License")])
+def test_usual_statements_name_their_licence_and_version(licence, text):
+    found = licences.Templates(licences.TEMPLATES, 0.8).scan(f"Some words before. {text} And some after it.")
+    assert [hit[0] for hit in found] == ([licence] if licence else [])
+
+
 def test_grammar_weakens_negated_and_reported_insults():
     symbols = toxicity.Symbols({"moron": 2.0})  # made-up lexicon
     plain, negated = symbols.text_score("what a moron"), symbols.text_score("he is not a moron")
