@@ -9,6 +9,7 @@ switches between them as well.  A document is in the language that most of its w
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import TABLE_LIMIT, mix
+from tessera.llm.texts import TABLE_LIMIT, mix, small_parts
 from tessera.sources.tables import read_table
 
 #: Labelled documents per language that the weights are fitted on, and the longest text among them.
@@ -30,7 +31,9 @@ PASSES = 40
 #: A word tells languages apart if one is so many times as likely as another.
 CLEAR = 2
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Numbers such as a half sign or Roman numerals, which ``\\w`` takes for letters.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 
 
 def words(text: str | None) -> list[str]:
@@ -149,7 +152,7 @@ def _label(shared):
         model: Model = shared.value
         moves, L = np.exp(model.moves), len(model.labels)
         known, scores = _Words(), np.empty((0, L))
-        for part in parts:
+        for part in small_parts(parts, 2_000):
             shares = np.zeros((len(part), L))
             counts, clear = np.zeros(len(part), np.int64), np.zeros(len(part))
             texts = part["text"]

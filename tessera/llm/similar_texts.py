@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.texts import lists, mix, raw, shingle_set
+from tessera.llm.texts import lists, mix, raw, shingle_set, small_parts
 from tessera.session import checkpoint
 from tessera.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def _bands(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 def _sketches(size: int, bands: int, rows: int):
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in small_parts(parts):
             sets = [shingle_set(text, size) for text in raw(part["text"])]
             signs = np.array([_signature(x) for x in sets], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
@@ -82,7 +82,7 @@ def _sketches(size: int, bands: int, rows: int):
 def _member_sets(size: int):
     """Shingle sets of the texts whose signature is the expected one."""
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in small_parts(parts):
             sets = [shingle_set(text, size) for text in raw(part["text"])]
             keep = [k for k, (x, sign) in enumerate(zip(sets, part["sign_a"].to_pylist())) if _signature(x)[0] == sign]
             rest = part.select(["doc_id", "hood", "low", "high"]).take(pa.array(keep, pa.int64()))

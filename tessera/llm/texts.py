@@ -18,6 +18,20 @@ def raw(column: pa.Array) -> list[bytes | None]:
     return column.cast(kind).to_pylist()
 
 
+def small_parts(parts: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, so that little is held at a time.
+
+    Behind the last one, memory goes back to the system: a Python worker lives on between tasks, beside other stages.
+    """
+    try:
+        for part in parts:
+            for at in range(0, len(part), rows):
+                yield part.slice(at, rows)
+    finally:
+        _codes.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     """One Arrow list per array."""
     ends = np.cumsum([0, *map(len, values)], dtype=np.int32)

@@ -140,7 +140,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, learn: Column) -> tuple[dict
 
     Learns from the rows of ``labels(doc_id, toxic)`` that ``learn`` holds for, with their texts in ``docs(doc_id,
     text)``, picked by a hash of the id.  A term's uses are counted by the different words ahead of it, so that copies
-    of one text count once.  It is an insult if so many uses in toxic documents are too unlikely to be chance, given
+    of one text count once.  With one label only, every text gets that label, and without any none is toxic.  It is an insult if so many uses in toxic documents are too unlikely to be chance, given
     how many terms there are.
     """
     by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -168,6 +168,8 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, learn: Column) -> tuple[dict
                    .where(surprise >= math.log(count)).collect()}
     weights = score_texts(sample, (insults, 1.0, 0.0)).join(F.broadcast(picked), "doc_id").select("weight", "toxic")
     rows = np.array([tuple(r) for r in weights.collect()], float).reshape(-1, 2)
+    if len(set(rows[:, 1])) < 2:
+        return insults, 0.0, 5.0 if rows[:, 1].any() else -5.0
     return insults, *_logistic(np.log1p(rows[:, 0]), rows[:, 1])
 
 

@@ -268,3 +268,31 @@ def test_short_messages_stay_however_many_languages(spark, labels):
     docs = spark.createDataFrame([*rows, (900, "12 !!", None), (901, "uvwxyz zyxwvu vwxzuy", None)], f"{SCHEMA}, lang string")
     kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
     assert kept == {r[0] for r in rows} | ({901} if len(labels) < 2 else set())
+
+
+def test_numbers_are_no_letters(spark):
+    rows = [(k, t) for k, t in enumerate(["½ ² Ⅳ", "一", "12½", "a½b"])]
+    found = languages.predict_languages(spark.createDataFrame(rows, SCHEMA), languages.Model(["en"])).collect()
+    assert [r["lang_pred"] for r in sorted(found)] == ["und", "en", "und", "en"]
+
+
+def test_nothing_is_toxic_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words here"), (2, None), (3, "others")], SCHEMA)
+    for rows, toxic in (([], False), ([(1, 0)], False), ([(1, 1)], True)):
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        found = toxicity.score_texts(docs, toxicity.fit_grammar(docs, labels, F.lit(True))).collect()
+        assert [r["score"] >= 0.5 for r in found] == [toxic] * 3
+
+
+def test_pipeline_keeps_one_of_repeated_rows_and_handles_an_empty_table(spark, tmp_path):
+    schema = f"{SCHEMA}, lang string, source string, n_chars long"
+    texts = _texts(9, 8, 60)
+    rows = [(k, t, None, "s", len(t)) for k, t in enumerate(texts)]
+    rows += [rows[0], rows[0], (1, "zz other text with the same id", None, "s", 30), (None, texts[2], None, "s", 9), (20, None, None, None, None)]
+    for name, table, ids in (("some", rows, set(range(8))), ("none", [], set())):
+        folder = f"{tmp_path}/{name}"
+        spark.createDataFrame(table, schema).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        pieces = corpus_pipeline.run(spark, folder).collect()
+        assert {r["doc_id"] for r in pieces} == ids
+        assert sum(r["length"] for r in pieces) == sum({r["doc_id"]: r["doc_tokens"] for r in pieces}.values())
