@@ -2,25 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Bases that decide primality for every number below the limit; the last ones do for all 64-bit integers.
+_BASES = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37)
+_SMALL_BASES, _SMALL = _BASES[:4], 3_000_000_000
+
+
+def _is_witness(n: Column, base: int, kind: str) -> Column:
+    """True if ``base`` proves that ``n`` is composite (Miller and Rabin's test).
+
+    Raises the base to the power n - 1 by squaring, modulo n, with products of type ``kind``.  For a prime the result is
+    1, and on the way only 1 and n - 1 have the square 1.
+    """
+    number, a = n.cast(kind), F.lit(base).cast(kind)
+    start = F.struct(F.lit(1).cast(kind).alias("x"), F.lit(False).alias("composite"))
+
+    def step(state: Column, bit: Column) -> Column:
+        x = state["x"]
+        square = (x * x % number).cast(kind)
+        root = (square == 1) & (x != 1) & (x != number - 1)
+        return F.struct(F.when(bit == "1", (square * a % number).cast(kind)).otherwise(square).alias("x"),
+                        (state["composite"] | root).alias("composite"))
+
+    return F.aggregate(F.split(F.bin(n - 1), ""), start, step, lambda s: s["composite"] | (s["x"] != 1))
+
+
+def is_prime(n: Column) -> Column:
+    """Whether a bigint is prime, exact for all 64-bit integers.  The work grows with its digits, not its size."""
+    def passes(bases: tuple[int, ...], kind: str) -> Column:
+        found = F.lit(True)
+        for base in reversed(bases):
+            found = F.when(_is_witness(n, base, kind), False).otherwise(found)
+        return found
+
+    divided = F.lit(False)
+    for base in _BASES:
+        divided = divided | (n % base == 0)
+    return (F.when(n < 2, False).when(n.isin(*_BASES), True).when(divided, False)
+            .when(n < _SMALL, passes(_SMALL_BASES, "bigint")).otherwise(passes(_BASES, "decimal(38,0)")))
+
+
 def prime_flags(df: DataFrame, col: str) -> DataFrame:
     """``(n, composite, is_prime)`` per distinct non-null integer of ``col``.
 
-    ``composite`` is 1 when some d in 2..floor(sqrt(n)) divides n, so 0, 1 and
-    negatives get 0.  The divisor test is a JVM-side higher-order function
-    over a generated sequence, evaluated after the distinct (partial-aggregated).
+    ``composite`` is 1 when some d in 2..floor(sqrt(n)) divides n, so 0, 1 and negatives get 0.
     """
     values = df.select(F.col(col).cast("bigint").alias("n")).where(F.col("n").isNotNull()).distinct()
-    limit = F.floor(F.sqrt(F.col("n").cast("double"))).cast("bigint")
-    has_divisor = F.when(
-        F.col("n") >= 4,
-        F.exists(F.sequence(F.lit(2).cast("bigint"), limit), lambda d: F.col("n") % d == 0),
-    ).otherwise(F.lit(False))
-    flagged = values.withColumn("composite", has_divisor.cast("int"))
-    return flagged.withColumn("is_prime", (F.col("n") >= 2) & (F.col("composite") == 0))
+    flagged = values.withColumn("is_prime", is_prime(F.col("n")))
+    return flagged.select("n", ((F.col("n") >= 2) & ~F.col("is_prime")).cast("int").alias("composite"), "is_prime")
 
 
 def matrix_entries(entries: DataFrame, tag_col: str = "tag", row_col: str = "row_idx", col_col: str = "col_idx",

@@ -111,3 +111,18 @@ def head_tail(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     tail = top_k(df, [F.col(c).desc_nulls_last() for c in order], n, "pos")
     return (head.withColumn("side", F.lit("head"))
             .unionByName(tail.withColumn("side", F.lit("tail"))))
+
+
+def with_previous(df: DataFrame, key: str, segment: str, order: Sequence[str], value: str, name: str = "previous") -> DataFrame:
+    """Adds ``name``: ``value`` of the row before in the order of each ``key``; null for its first row.
+
+    ``segment`` must rise with ``order``, like the day of a time.  Each segment of a key is a window of its own, and hands
+    its last value on to the next segment, so that a key with very many rows is spread over tasks.
+    """
+    in_segment = Window.partitionBy(key, segment).orderBy(*order)
+    last = df.groupBy(key, segment).agg(F.max_by(F.struct(value), F.struct(*order)).alias("_last"))
+    handed = last.select(F.col(key).alias("_key"), F.col(segment).alias("_segment"),
+                         F.lag(F.col(f"_last.{value}")).over(Window.partitionBy(key).orderBy(segment)).alias("_handed"))
+    rows = df.withColumns({"_place": F.row_number().over(in_segment), "_before": F.lag(value).over(in_segment)})
+    rows = rows.join(handed, F.col(key).eqNullSafe(F.col("_key")) & F.col(segment).eqNullSafe(F.col("_segment")), "left")
+    return rows.select(*df.columns, F.when(F.col("_place") == 1, F.col("_handed")).otherwise(F.col("_before")).alias(name))

@@ -101,18 +101,16 @@ def _rating_winner() -> list:
     return [F.col("rated_at").cast("bigint"), F.col("rating").isNotNull(), F.col("rating"), F.col("rated_at")]
 
 
-def latest_rating_upsert(spark: SparkSession, data_dir: str, table: str | None = None,
-                         target: str | None = None) -> DataFrame:
+def latest_rating_upsert(spark: SparkSession, data_dir: str, table: str | None = None, buckets: int = 16) -> DataFrame:
     """Merges rating rows into a table keyed by (user_id, movie_id); the latest rating wins.
 
     Rows with a NULL key part (header rows included) or a ``rated_at`` that is
     not an integer are rejected.  Among rows of one key the greatest
-    ``rated_at`` wins, then the greater rating, a NULL rating losing.  With
-    ``table`` the rows are merged into that keyed table; the merged table is
-    written to ``target`` (a fresh folder by default) and returned.
+    ``rated_at`` wins, then the greater rating, a NULL rating losing.  The rows are merged into the keyed table in the
+    folder ``table`` (a fresh one by default), which is returned; only its buckets that new rows touch are rewritten.
     """
-    merged = catalog.merge_into_table(spark, table, valid_rating_rows(spark, data_dir), RATING_KEY,
-                                      _rating_winner(), target or fresh_dir(spark, "ratings-keyed"))
+    merged = catalog.merge_into_table(spark, table or fresh_dir(spark, "ratings-keyed"), valid_rating_rows(spark, data_dir),
+                                      RATING_KEY, _rating_winner(), buckets)
     return merged.select("user_id", "movie_id", "rating", "rated_at")
 
 

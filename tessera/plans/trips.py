@@ -8,7 +8,7 @@ of shuffling whole rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import year_month_key
@@ -173,8 +173,9 @@ def bike_relocation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trips = validate_trips(_trips(spark, data_dir))[0].select(
         "trip_id", "bike_no", "start_ts", "start_terminal", "end_terminal").distinct()
-    earlier = F.lag("end_terminal").over(Window.partitionBy("bike_no").orderBy("start_ts", "trip_id"))
-    moves = trips.select(earlier.alias("from_id"), F.col("start_terminal").alias("to_id")).where("from_id <> to_id")
+    trips = ordering.with_previous(trips.withColumn("day", F.to_date("start_ts")), "bike_no", "day", ["start_ts", "trip_id"],
+                                   "end_terminal", "from_id")
+    moves = trips.select("from_id", F.col("start_terminal").alias("to_id")).where("from_id <> to_id")
     return moves.groupBy("from_id", "to_id").agg(F.count(F.lit(1)).alias("n_moves"))
 
 

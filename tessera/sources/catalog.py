@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -139,14 +140,42 @@ def keyed_upsert(base: DataFrame | None, new: DataFrame, key: Sequence[str], win
     return merged.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def merge_into_table(spark: SparkSession, current: str | None, new: DataFrame, key: Sequence[str],
-                     winner: Sequence, target: str) -> DataFrame:
-    """Merges ``new`` rows into the keyed Parquet table at ``current`` and writes the result to ``target``.
+def merge_into_table(spark: SparkSession, table_dir: str, new: DataFrame, key: Sequence[str], winner: Sequence,
+                     buckets: int = 64) -> DataFrame:
+    """Merges ``new`` rows into the keyed Parquet table in ``table_dir``, and returns the table.
 
-    The previous version is only read, so a failed or repeated merge never
-    damages it; merging the same rows again gives the same table.
+    Rows are kept in ``buckets`` folders by a hash of their key.  Only buckets that new rows fall into are read and
+    written again, so a small merge into a large table costs little.  The same rows give the same table in any order
+    or batching.  Each merge is first written in full beside the table (``<table_dir>.merging``); if it breaks off while
+    it replaces buckets, :func:`publish_merge` finishes it.  The first merge sets the number of buckets for good; one task
+    writes a bucket, so a bucket should hold no more than a task can sort, some hundred MB.
     """
-    base = spark.read.parquet(current) if current else None
-    merged = keyed_upsert(base, new.select(*(base.columns if base is not None else new.columns)), key, winner)
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    base = spark.read.parquet(table_dir) if table_exists(spark, table_dir) else None
+    if base is not None:
+        buckets = base.agg(F.max("_buckets")).first()[0] or buckets
+        new = new.select(*(c for c in base.columns if c not in ("_bucket", "_buckets")))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+    new = new.where(" and ".join(f"`{k}` is not null" for k in key))
+    if base is not None:
+        touched = [r[0] for r in new.select(bucket.alias("b")).distinct().collect()]
+        base = base.where(F.col("_bucket").isin(touched)).drop("_bucket", "_buckets")
+    merged = keyed_upsert(base, new, key, winner).withColumns({"_buckets": F.lit(buckets), "_bucket": bucket})
+    merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(f"{table_dir}.merging")
+    if not table_exists(spark, f"{table_dir}.merging"):  # no rows at all
+        return (new if base is None else spark.read.parquet(table_dir)).drop("_bucket", "_buckets")
+    return publish_merge(spark, table_dir)
+
+
+def publish_merge(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Replaces the buckets of a table by those of its last merge, and returns the table; doing it twice is harmless."""
+    (spark.read.parquet(f"{table_dir}.merging").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(table_dir))
+    return spark.read.parquet(table_dir).drop("_bucket", "_buckets")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a Parquet table with columns at ``path``."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException:
+        return False

@@ -38,8 +38,7 @@ def test_genre_filter_and_upsert(spark, scratch):
 
 def test_upsert_rerun_is_idempotent(spark, scratch):
     _tables(spark, scratch)
-    first = movies.latest_rating_upsert(spark, scratch, target=os.path.join(scratch, "v1"))
-    second = movies.latest_rating_upsert(spark, scratch, table=os.path.join(scratch, "v1"),
-                                         target=os.path.join(scratch, "v2"))
-    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, second.collect()), key=str)
-    assert second.groupBy("user_id", "movie_id").count().where("count > 1").count() == 0
+    table = os.path.join(scratch, "ratings")
+    first = [tuple(r) for r in movies.latest_rating_upsert(spark, scratch, table).collect()]
+    second = [tuple(r) for r in movies.latest_rating_upsert(spark, scratch, table).collect()]
+    assert sorted(first, key=str) == sorted(second, key=str) and len({r[:2] for r in second}) == len(second)

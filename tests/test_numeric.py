@@ -66,3 +66,16 @@ def test_prime_flags(spark):
     got = {r.n: (r.composite, r.is_prime) for r in numeric.prime_flags(df, "d").collect()}
     assert got == {2: (0, True), 5: (0, True), 7: (0, True), 11: (0, True), 4: (1, False), 6: (1, False),
                    8: (1, False), 90: (1, False), 0: (0, False), 1: (0, False), -7: (0, False), 49: (1, False)}
+
+
+def test_primes_of_any_size(spark):
+    def slow(n):
+        return n > 1 and all(n % d for d in range(2, int(n**0.5) + 1))
+
+    small = {n: slow(n) for n in [*range(-3, 1200), 2_999_999_929, 46_337 * 46_349, 2_147_483_647]}
+    # The largest 64-bit prime, products of two primes, and numbers that pass the test for several small bases.
+    large = {9_223_372_036_854_775_783: True, 9_223_372_036_854_775_807: False, 3_037_000_493**2: False,
+             3_215_031_751: False, 3_825_123_056_546_413_051: False, 1_000_000_007 * 1_000_000_009: False,
+             1_000_000_000_000_000_003: True}
+    df = spark.createDataFrame([(n,) for n in small | large], "d long")
+    assert {r.n: r.is_prime for r in numeric.prime_flags(df, "d").collect()} == small | large

@@ -58,3 +58,16 @@ def test_partition_layouts(spark):
     for row in sorted_within:
         by_part.setdefault(row.p, []).append(-1 if row.year is None else row.year)
     assert all(v == sorted(v) for v in by_part.values())
+
+
+def test_previous_value_is_handed_over_segments(spark):
+    rows = [("hot", k // 7, k, None if k % 5 == 0 else k) for k in range(60)] + [(None, 1, 1, 9), (None, 3, 2, 8), ("one", 4, 0, 7)]
+    df = spark.createDataFrame(rows, "key string, part int, at int, v int")
+    found = {(r["key"], r["at"]): r["previous"] for r in ordering.with_previous(df, "key", "part", ["at"], "v").collect()}
+    want, before = {}, {}
+    for key, _, at, v in rows:
+        want[key, at] = before.get(key)
+        before[key] = v
+    assert found == want
+
+
