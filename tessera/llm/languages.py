@@ -9,7 +9,6 @@ switches between them as well.  A document is in the language that most of its w
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,14 +30,15 @@ PASSES = 40
 #: A word tells languages apart if one is so many times as likely as another.
 CLEAR = 2
 
-#: Numbers such as a half sign or Roman numerals, which ``\\w`` takes for letters.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 def words(text: str | None) -> list[str]:
-    """Runs of letters, in lower case."""
-    return _WORD.findall((text or "").lower())
+    """Runs of letters, in lower case.
+
+    The pattern also finds numbers such as a half sign or Roman numerals; without a letter they are no words.
+    """
+    return [w for w in _WORD.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def features(found: list[str]) -> tuple[np.ndarray, np.ndarray]:
