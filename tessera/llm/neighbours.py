@@ -3,7 +3,9 @@
 A fixed number of vectors serve as pivots.  A vector is represented by its ``PREFIX`` nearest pivots in order, and
 posted under each of them with its place in that order.  For a query, the lists of its own nearest pivots are merged
 into Spearman footrule distances between the orders.  The vectors whose orders are closest are then ranked by their
-true inner products.  Vectors and queries meet in blocks, so no task holds more than one block of either.
+true inner products.  A long vector is near to more queries than a short one.  So that its order shows that, each vector
+gets one more component, which brings all to the same length; then the nearest ones have the largest inner products.
+Vectors and queries meet in blocks, so no task holds more than one block of either.
 """
 
 from __future__ import annotations
@@ -26,6 +28,12 @@ SHORTLIST, SHORTLIST_LEAST = 0.2, 500
 VECTOR_BLOCK, QUERY_BLOCK = 16_384, 4_096
 
 
+def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """The vectors with one more component, which makes all of them ``longest`` long."""
+    rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
+    return np.column_stack([vectors, rest])
+
+
 def _orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The nearest pivots of each vector, nearest first."""
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :PREFIX]
@@ -34,9 +42,9 @@ def _orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 class InvertedFile:
     """One block's vectors, posted under their nearest pivots."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float):
         self.ids, self.vectors = ids, vectors
-        orders = _orders(vectors, pivots)
+        orders = _orders(lifted(vectors, longest), pivots)
         self.width = orders.shape[1]
         by_pivot = np.argsort(orders, axis=None, kind="stable")
         self.row, self.place = by_pivot // self.width, (by_pivot % self.width).astype(np.int32)
@@ -59,13 +67,13 @@ class InvertedFile:
         return self.ids[rows][best], score[best]
 
 
-def _search(pivots: np.ndarray, k: int):
+def _search(pivots: np.ndarray, longest: float, k: int):
     def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(vectors) and len(queries):
-            index = InvertedFile(vectors["head"].to_numpy(), np.stack(vectors["embedding"]).astype(float), pivots)
+            index = InvertedFile(vectors["head"].to_numpy(), np.stack(vectors["embedding"]).astype(float), pivots, longest)
             asked = np.stack(queries["embedding"]).astype(float)
-            for head, query, order in zip(queries["head"], asked, _orders(asked, pivots)):
+            for head, query, order in zip(queries["head"], asked, _orders(np.pad(asked, ((0, 0), (0, 1))), pivots)):
                 ids, score = index.search(query, order, k)
                 found.append((np.full(len(ids), head), ids, score))
         columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
@@ -102,7 +110,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     asked = asking.select("head", "embedding").distinct()
 
     pivots = classes.orderBy(F.xxhash64("embedding"), "head").limit(PIVOTS).select("embedding").collect()
-    pivots = np.array([r[0] for r in pivots], float).reshape(len(pivots), length)
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    longest = classes.agg(F.sqrt(F.max(squares))).first()[0] or 0.0
+    pivots = lifted(np.array([r[0] for r in pivots], float).reshape(len(pivots), length), longest)
     vector_blocks, query_blocks = classes.count() // VECTOR_BLOCK + 1, asked.count() // QUERY_BLOCK + 1
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
@@ -113,7 +123,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     index = dealt(classes, "v", vector_blocks, "q", query_blocks)
     asked = dealt(asked, "q", query_blocks, "v", vector_blocks)
     found = index.groupBy("v", "q").cogroup(asked.groupBy("v", "q")).applyInPandas(
-        _search(pivots, k + 1), "query_head long, head long, score double")
+        _search(pivots, longest, k + 1), "query_head long, head long, score double")
 
     found = found.transform(_nearest_first("query_head", "head", k + 1)).drop("rank")
     found = found.join(classes.select("head", F.explode("ids").alias("vec_id")), "head")
