@@ -1,10 +1,11 @@
 """Personal data in texts: known forms by pattern, other identifiers by the company they keep.
 
 Email addresses, IP addresses, card and phone numbers are found by their form.  They seed a bootstrapping pass over
-all longer words that hold a digit.  Each such word occurs in two contexts: the word ahead of it and the word after
-it.  Contexts and identifiers form a graph.  A context is as trustworthy as the identifiers
-in it, and an identifier as its best context; a few rounds of scoring spread trust from the seeds.  Words in
-contexts that end up trusted are identifiers as well.  All of it is DataFrame operations.
+all words that hold a digit.  Each such word occurs in two contexts: the word ahead of it and the word after it, each
+with whether the word is long, since short numbers say little about long ones in the same place.
+Contexts and words form a graph.  A context is trusted once most of the different words in it are known to be
+identifiers, and a word is known once a trusted context holds it.  Scoring goes on until no further context earns
+trust.  All of it is DataFrame operations.
 
 Matches are located without searching twice from each: splitting a text at the matches gives the gaps between them,
 and running totals of gap and match lengths are the positions.
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint
 from tessera.sources.tables import read_table
 
-#: Rounds of scoring, the trust a context needs, and how many different identifiers it must hold.
-ROUNDS, TRUST, SUPPORT = 3, 0.8, 5
+#: The share of known identifiers that earns a context trust, and how many different words it must hold.
+TRUST, SUPPORT = 0.8, 5
+#: Words of so many characters are long.
+LONG = 8
 
 #: Forms by kind, in order of report.  A match can only start where a run of its characters does or the last one
 #: ended, which the lookbehind says; so long runs are not searched again from each of their characters.
@@ -29,9 +32,8 @@ FORMS = {
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Any word with a digit, without punctuation at its end; identifiers have at least so many characters.
+#: Any word with a digit, without punctuation at its end.
 CANDIDATE = r"(?<![\p{L}\p{N}_.@+-])[\p{L}_.@+-]*+[0-9](?:[.@+-]*+[\p{L}\p{N}_]++)*+"
-LEAST = 8
 KINDS = [*FORMS, "id"]
 
 
@@ -52,7 +54,7 @@ def _holds(kind: Column, value: Column) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda p: F.regexp_replace(p, "^0+(?=[0-9])", ""))
     return (F.when(kind == "ip", F.forall(parts, lambda p: (F.length(p) <= 3) & (F.substring(p, 1, 3).cast("int") <= 255)))
             .when(kind == "card", n.between(13, 19) & _passes_luhn(_digits(value)))
-            .when(kind == "phone", n.between(9, 15)).when(kind == "id", F.length(value) >= LEAST).otherwise(F.lit(True)))
+            .when(kind == "phone", n.between(9, 15)).otherwise(F.lit(True)))
 
 
 def _matches(docs: DataFrame) -> DataFrame:
@@ -81,17 +83,24 @@ def _matches(docs: DataFrame) -> DataFrame:
 
 
 def _trusted(candidates: DataFrame) -> DataFrame:
-    """Contexts that seeds vouch for, directly or through other identifiers, from ``candidates(value, seed, contexts)``."""
+    """Contexts that seeds vouch for, directly or through other identifiers, from ``candidates(value, seed, contexts)``.
+
+    Known words and trusted contexts only ever grow, so the rounds end, and where they end depends on no order.
+    """
     graph = checkpoint(candidates.select("value", "seed", F.explode("contexts").alias("context"))
                        .groupBy("value", "context").agg(F.max("seed").alias("seed")))
-    scores = graph.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
-    for turn in range(ROUNDS):
-        contexts = (graph.join(scores, "value").groupBy("context")
-                    .agg(F.avg("score").alias("trust"), F.count("value").alias("n")).where(F.col("n") >= SUPPORT))
-        if turn < ROUNDS - 1:
-            scores = checkpoint(graph.join(contexts, "context", "left").groupBy("value").agg(
-                F.greatest(F.max("seed").cast("double"), F.coalesce(F.max("trust"), F.lit(0.0))).alias("score")))
-    return contexts.where(F.col("trust") >= TRUST).select("context")
+    known = graph.groupBy("value").agg(F.max("seed").alias("known"))
+    before = 0
+    while True:
+        trusted = checkpoint(graph.join(known, "value").groupBy("context")
+                             .agg(F.avg("known").alias("trust"), F.count("value").alias("n"))
+                             .where((F.col("n") >= SUPPORT) & (F.col("trust") >= TRUST)).select("context"))
+        now = trusted.count()
+        if now == before:
+            return trusted
+        before = now
+        vouched = graph.join(trusted.withColumn("vouched", F.lit(1)), "context", "left")
+        known = vouched.groupBy("value").agg(F.max(F.coalesce("vouched", "seed")).alias("known"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -109,8 +118,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
     next_start = F.min(F.when(~candidate, F.col("start"))).over(here.rowsBetween(0, Window.unboundedFollowing))
     marked = matches.withColumn("seed", (F.coalesce(known_end > F.col("start"), F.lit(False))
                                          | F.coalesce(next_start < F.col("end"), F.lit(False))).cast("int"))
+    gap = F.when(F.length("value") < LONG, " short ").otherwise(" long ")
     candidates = marked.where(candidate).withColumn("contexts", F.array(
-        F.concat("ahead", F.lit(" >")), F.concat(F.lit("< "), "after")))
+        F.concat("ahead", gap, F.lit(">")), F.concat(F.lit("<"), gap, "after")))
     trusted = _trusted(candidates)
     place = ["doc_id", "code", "kind", "start", "end"]
     more = (candidates.where("seed = 0").select(*place, F.explode("contexts").alias("context"))

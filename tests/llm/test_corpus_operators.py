@@ -1,5 +1,6 @@
 """Corpus operators on small made-up tables: against brute force, by exact round trips, and on odd rows."""
 
+import itertools
 import random
 import re
 import zlib
@@ -240,6 +241,20 @@ def test_contexts_of_known_data_give_other_identifiers_away(spark):
     assert [(r["doc_id"], rows[30][1][r["start"]:r["end"]]) for r in found] == [(50, "agent-7734-x")]
 
 
+def test_trust_is_followed_through_a_chain_of_contexts(spark):
+    # All names and numbers are made up for the test.  Each context earns trust only by the word that the last one gave.
+    texts, unique = [], iter("".join(x) for x in itertools.product("abcdefgh", repeat=4))
+    for k, context in enumerate(["alpha", "beta", "gamma", "delta", "epsilon", "zeta"]):
+        words = [f"user{k}{j}@mail.example.com" for j in range(7)]
+        words += [f"member-000{k - 1}" if k else "guest1@mail.example.com", f"member-000{k}", f"other-0000{k}"]
+        texts += [f"{next(unique)} {context} {word} {next(unique)}" for word in words]
+    texts += [f"{next(unique)} build {word} {next(unique)}" for word in ("user00@mail.example.com", *map(str, range(10**8, 10**8 + 9)))]
+    texts += ["alpha 12 times"]
+    found = identifiers.personal_data(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).where("kind = 'id'").collect()
+    want = {f"member-000{k}" for k in range(6)} | {f"other-0000{k}" for k in range(6)}
+    assert {texts[r["doc_id"]][r["start"]:r["end"]] for r in found} == want
+
+
 def test_checksums_are_of_little_endian_ids(spark, tmp_path):
     encoder = Encoder(share_tokenizer(spark).value)
     token_files.write_token_files(spark.createDataFrame([(7, "two words"), (3, "one")], SCHEMA), f"{tmp_path}/t")
