@@ -69,6 +69,13 @@ def concat_with(cols: list[Column | str], sep: str) -> Column:
     return F.concat(*parts)
 
 
+def plain_decimal(col: Column | str) -> Column:
+    """A double of less than 10^8 as its shortest decimal, never in scientific notation: ``0.00012``, not ``1.2E-4``."""
+    text = _col(col).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,30)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+
+
 def year_month_key(year: Column, month: Column) -> Column:
     """``2014-3``: the year, a hyphen and the month without zero padding."""
     return F.concat(year.cast("int").cast("string"), F.lit("-"), month.cast("int").cast("string"))

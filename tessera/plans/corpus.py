@@ -73,18 +73,18 @@ def _default_cut(lines: DataFrame) -> dt.datetime:
 
 
 def corpus_append(spark: SparkSession, data_dir: str, cut: dt.datetime | None = None,
-                  out_dir: str | None = None) -> DataFrame:
+                  out_dir: str | None = None, files: int = 8) -> DataFrame:
     """Writes lines that arrived before ``cut``, then appends the rest in a second write.
 
-    Returns the final output read back as ``(pos, value)``.
+    Each write makes up to ``files`` files, in corpus order, with one task for each.  Returns the final output read back as ``(pos, value)``.
     """
     lines = _lines(spark, data_dir).select(*CORPUS_ORDER, "value")
     cut = cut or _default_cut(lines)
     path = out_dir or fresh_dir(spark, "corpus-append")
     # From text, so the wall-clock cut does not depend on any time zone.
     boundary = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
-    append_text(lines.where(F.col("arrived_at") < boundary), CORPUS_ORDER, path, seq=0)
-    append_text(lines.where(~(F.col("arrived_at") < boundary)), CORPUS_ORDER, path, seq=1)
+    append_text(lines.where(F.col("arrived_at") < boundary), CORPUS_ORDER, path, seq=0, files=files)
+    append_text(lines.where(~(F.col("arrived_at") < boundary)), CORPUS_ORDER, path, seq=1, files=files)
     return read_appended_text(spark, path)
 
 

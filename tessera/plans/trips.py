@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import year_month_key
+from tessera.functions.text import concat_with, plain_decimal, year_month_key
 from tessera.operators import graph, ordering, relational
 from tessera.operators.numeric import prime_flags as prime_flag_rows
 from tessera.session import fresh_dir
@@ -117,7 +117,7 @@ def station_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stations(spark, data_dir)
     return st.select(
         F.col("station_id").alias("id"), "name",
-        F.concat(F.col("lat").cast("string"), F.lit(","), F.col("long").cast("string")).alias("lat_long"),
+        concat_with([plain_decimal("lat"), plain_decimal("long")], ",").alias("lat_long"),
         "dockcount", "landmark", "installation")
 
 

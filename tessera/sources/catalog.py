@@ -29,17 +29,20 @@ def _options_sql(options: dict[str, str]) -> str:
 
 
 def create_delimited_table(spark: SparkSession, database: str, table: str, ddl: str, location: str,
-                           sep: str = ",", header: bool = True, properties: dict[str, str] | None = None) -> str:
+                           sep: str = ",", header: bool = True, properties: dict[str, str] | None = None,
+                           line_breaks: bool = True) -> str:
     """Creates ``database`` and ``database.table`` if absent; returns the qualified name.
 
     ``properties`` are set on the table (``TBLPROPERTIES``), also when it existed.
+    With ``line_breaks=False`` no value may hold a line break, and large files are split over tasks.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     name = f"{database}.{table}"
     # Blanks at either end of a value are data; quotes are doubled inside quoted values, which may hold line
     # breaks; NULL has a spelling of its own, so empty text stays empty text.
     opts = {"sep": sep, "header": str(header).lower(), "mode": "PERMISSIVE", "quote": '"', "escape": '"',
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": NULL_TEXT, "multiLine": "true", "lineSep": "\n"}
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": NULL_TEXT,
+            "multiLine": str(line_breaks).lower(), "lineSep": "\n"}
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv "
               f"OPTIONS ({_options_sql(opts)}) LOCATION '{location}'")
     if properties:
@@ -70,14 +73,14 @@ def drop_header_rows(df: DataFrame, column: str, header_value: str | None = None
 
 
 def load_delimited_files(spark: SparkSession, paths: str | Sequence[str], table: str, sep: str = ",",
-                         header: bool = True, header_column: str | None = None) -> DataFrame:
+                         header: bool = True, header_column: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Appends the rows of delimited files to ``table`` under the table's declared schema.
 
     One header line per file is skipped; rows repeating the header text in
-    ``header_column`` are dropped as well.  Returns the rows that were loaded.
+    ``header_column`` are dropped as well.  ``line_breaks`` is as in :func:`read_delimited`.  Returns the rows that were loaded.
     """
     schema: StructType = spark.table(table).schema
-    rows = read_delimited(spark, paths, schema.simpleString()[len("struct<"):-1].replace(":", " "), sep, header)
+    rows = read_delimited(spark, paths, schema.simpleString()[len("struct<"):-1].replace(":", " "), sep, header, line_breaks)
     if header_column:
         rows = drop_header_rows(rows, header_column)
     rows.write.insertInto(table)

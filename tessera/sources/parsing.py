@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import WHITESPACE_RUN
+from tessera.operators.ordering import with_global_position
 
 
 def parse_records(lines: DataFrame, sep: str, fields: Sequence[tuple[str, str]], col: str = "value",
@@ -55,14 +56,17 @@ def parse_adjacency_lines(lines: DataFrame, head_sep: str | None = None, col: st
                          F.regexp_replace("friends", WHITESPACE_RUN, " ").alias("friends"))
 
 
-def parse_matrix_lines(lines: DataFrame, col: str = "value") -> DataFrame:
+def parse_matrix_lines(lines: DataFrame, col: str = "value", order: Sequence[str] = ()) -> DataFrame:
     """``tag,row,col,value[,...]`` lines to matrix entries; extra fields are ignored.
 
-    Returns ``(entry_no, tag, row_idx, col_idx, value)`` where ``entry_no``
-    keeps input order within the scan (first file first).
+    Returns ``(entry_no, tag, row_idx, col_idx, value)``.  ``entry_no`` follows the columns named in ``order``, for
+    files those of :func:`tessera.sources.files.read_text_ordered`.  Without them it follows the scan, which
+    reads several files in no set order.
     """
     parts = F.split(F.col(col), ",", -1)
-    staged = lines.withColumn("_p", parts).withColumn("entry_no", F.monotonically_increasing_id())
+    numbered = (with_global_position(lines, order).withColumnRenamed("pos", "entry_no") if order
+                else lines.withColumn("entry_no", F.monotonically_increasing_id()))
+    staged = numbered.withColumn("_p", parts)
     return staged.select(
         "entry_no", F.get("_p", 0).alias("tag"), F.trim(F.get("_p", 1)).try_cast("bigint").alias("row_idx"),
         F.trim(F.get("_p", 2)).try_cast("bigint").alias("col_idx"),

@@ -64,6 +64,8 @@ def test_parsers(spark):
     mat = spark.createDataFrame([("M,0,1,2,extra",), ("N,1,2,3.5",), ("bad",)], "value string")
     assert [(r.tag, r.row_idx, r.col_idx, r.value) for r in parse_matrix_lines(mat).orderBy("entry_no").collect()] == \
         [("M", 0, 1, 2.0), ("N", 1, 2, 3.5)]
+    shuffled = spark.createDataFrame([("M,0,0,9", "b", 0), ("M,0,0,7", "a", 1), ("M,0,0,5", "a", 0)], "value string, f string, k int")
+    assert [r.value for r in parse_matrix_lines(shuffled, order=["f", "k"]).orderBy("entry_no").collect()] == [5, 7, 9]
     genres = spark.createDataFrame([("Action|Drama",), (None,), ("(no genres listed)",)], "g string")
     assert [r.g for r in split_array_field(genres, "g", "|").collect()] == [["Action", "Drama"], None,
                                                                             ["(no genres listed)"]]

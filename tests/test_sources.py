@@ -96,6 +96,39 @@ def test_jdbc_round_trip_keeps_nulls_and_long_text(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_jdbc_export_adds_rows_once_though_a_task_ran_twice(spark):
+    from tessera.sources import jdbc
+
+    url = "jdbc:derby:memory:tessera_test_repeats;create=true"
+    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "s string, n int")
+    jdbc.jdbc_export(rows, url, "T_ONCE")
+    jdbc.jdbc_export(rows.limit(1), url, "T_ONCE")
+    assert jdbc.jdbc_import(spark, url, "T_ONCE").count() == 4
+    # What two runs of one task leave behind: rows 0 and 1 twice, each time with another code.
+    left = [("x", 5, 0, "c1"), ("x", 5, 1, "c2"), ("x", 5, 0, "c3"), ("x", 5, 1, "c0"), ("y", 6, 2, "c4")]
+    (spark.createDataFrame(left, "s string, n int, row_no long, copy_code string").write.format("jdbc")
+     .option("url", url).option("dbtable", "T_LEFT").option("createTableColumnTypes", "copy_code varchar(36)").save())
+    jdbc.move_rows(spark, url, "T_LEFT", "T_ONCE", ["s", "n"])
+    added = jdbc.jdbc_import(spark, url, "T_ONCE").where("n >= 5").collect()
+    assert sorted(map(tuple, added)) == [("x", 5), ("x", 5), ("y", 6)]
+
+
+def test_files_without_line_breaks_in_values_are_split(spark, scratch):
+    folder = os.path.join(scratch, "long")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("id,name\n" + "".join(f"{k},name {k}\n" for k in range(20_000)))
+    name = catalog.create_delimited_table(spark, "testdb", "split_t", "id int, name string", folder, line_breaks=False)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows = spark.table(name)
+        assert rows.rdd.getNumPartitions() > 3
+        assert rows.count() == rows.distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_skip_two_header_lines_per_file(spark, scratch):
     from tessera.sources.files import skip_header_lines
 

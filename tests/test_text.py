@@ -1,4 +1,4 @@
-from tessera.functions.text import tokenize
+from tessera.functions.text import plain_decimal, tokenize
 from tessera.operators import text
 from tessera.operators.text import date_part_count
 
@@ -49,3 +49,9 @@ def test_date_parts_share_tokens(spark):
     df = spark.createDataFrame([("2014-08-08 10:00:00",), ("2014-08-31",), (None,), ("2014--1",)], "Timestamp string")
     got = {r.token: r.n for r in date_part_count(df, "Timestamp").collect()}
     assert got == {"2014": 3, "08": 3, "31": 1, "": 1, "1": 1}
+
+
+def test_decimals_are_never_in_scientific_notation(spark):
+    numbers = [0.00012, -1.5e-7, 37.7, -122.4194, 0.0, 12345678.0, None]
+    got = spark.createDataFrame([(x,) for x in numbers], "x double").select(plain_decimal("x").alias("t")).collect()
+    assert [r.t for r in got] == ["0.00012", "-0.00000015", "37.7", "-122.4194", "0.0", "12345678.0", None]
