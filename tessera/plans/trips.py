@@ -94,13 +94,19 @@ def validate_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+#: The columns of a trip export.
+TRIP_FIELDS = ("trip_id bigint, duration bigint, start_date string, start_station string, start_terminal bigint, "
+               "end_date string, end_station string, end_terminal bigint, bike_no bigint, subscriber_type string, "
+               "zip_code string, source_file string")
+
+
 def trip_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validates the trip export, quarantines bad rows, writes one clean row per trip id.
 
     Both tables are written with overwrite, so a rerun replaces rather than
     doubles them.  Returns the clean table read back.
     """
-    clean, quarantine = validate_trips(_trips(spark, data_dir))
+    clean, quarantine = validate_trips(read_table(spark, data_dir, "trip_log", TRIP_FIELDS))
     # Rows sharing a trip id are exact copies, so a distinct over whole rows
     # (a hash aggregate on the row) keeps one row per trip id.
     clean = clean.distinct().select(
