@@ -45,8 +45,9 @@ def words_by_length_per_file(spark: SparkSession, landing_dir: str, out_dir: str
     out_dir = out_dir or fresh_dir(spark, "stream-words-by-length")
     checkpoint_dir = checkpoint_dir or fresh_dir(spark, "stream-words-by-length-checkpoint")
     stream = jobs.file_stream(spark, landing_dir, LINES_SCHEMA, files_per_batch=files_per_batch)
-    jobs.per_batch(stream, lambda b: jobs.batch_words_by_length(b, ["source_file"]), out_dir,
-                   checkpoint_dir).awaitTermination()
+    with jobs.files_looked_up_together(spark):
+        jobs.per_batch(stream, lambda b: jobs.batch_words_by_length(b, ["source_file"]), out_dir,
+                       checkpoint_dir).awaitTermination()
     return spark.read.parquet(out_dir).select("source_file", "length", "words")
 
 
