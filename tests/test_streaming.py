@@ -94,3 +94,15 @@ def test_stop_mid_stream_then_resume(spark, scratch):
     resumed = streams.ingest_lines(spark, landing, table, ckpt, files_per_batch=1)
     assert resumed.count() == 8
     assert resumed.groupBy("source_file", "line_no").count().where("count > 1").count() == 0
+
+
+def test_a_batch_of_many_files_is_looked_up_in_few_tasks(spark, scratch, monkeypatch):
+    landing = os.path.join(scratch, "landing")
+    spark.range(0, 40, 1, 40).selectExpr("'log' AS source_file", "id AS line_no", "'a' AS value").write.parquet(landing)
+    started, land = [], jobs.land_parquet
+    monkeypatch.setattr(jobs, "land_parquet", lambda *a: started.append(land(*a)) or started[0])
+    assert streams.ingest_lines(spark, landing).count() == 40
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(started[0].runId))
+              for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 10
