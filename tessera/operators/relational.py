@@ -111,9 +111,13 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def drop_duplicates(df: DataFrame) -> DataFrame:
-    """Rows equal in every column count once."""
-    return df.distinct()
+def drop_duplicates(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Rows equal in every column count once.
+
+    Tasks that read wide rows keep all their different ones in memory, which is many where files are well compressed.
+    With ``key``, a column that differs between most rows, the rows are dealt out by it first, in parts of even size.
+    """
+    return df.repartition(key).distinct() if key else df.distinct()
 
 
 def correlation(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -109,7 +109,7 @@ def trip_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     clean, quarantine = validate_trips(read_table(spark, data_dir, "trip_log", TRIP_FIELDS))
     # Rows sharing a trip id are exact copies, so a distinct over whole rows
     # (a hash aggregate on the row) keeps one row per trip id.
-    clean = clean.distinct().select(
+    clean = relational.drop_duplicates(clean, "trip_id").select(
         "trip_id", "duration", "start_ts", "start_station", "start_terminal", "end_ts", "end_station",
         "end_terminal", "bike_no", "subscriber_type", "zip_code", "source_file")
     base = out_dir or fresh_dir(spark, "trip-ingest")

@@ -62,3 +62,13 @@ def test_ingest_rerun_replaces_output(spark, scratch):
     second = trips.trip_ingest(spark, scratch, out_dir=out).count()
     assert first == second == 3
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 4
+
+
+def test_trips_are_dealt_out_before_copies_are_dropped(spark, scratch):
+    from tessera.operators.relational import drop_duplicates
+
+    _tables(spark, scratch)
+    rows = drop_duplicates(spark.read.parquet(os.path.join(scratch, "trip_log.parquet")), "trip_id")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert sorted(r.trip_id for r in rows.collect()) == [1, 2, 3, 4, 5, 6, 7]
