@@ -37,10 +37,18 @@ def write_ordered_text(positioned: DataFrame, path: str, files: int, mode: str =
     Range partitioning on the position gives every file a contiguous block and
     file names follow position order.
     """
-    (positioned.repartitionByRange(files, pos_col)
-     .sortWithinPartitions(pos_col)
-     .select(value_col)
-     .write.mode(mode).text(path))
+    in_runs(positioned, files, pos_col).select(value_col).write.mode(mode).text(path)
+
+
+def in_runs(positioned: DataFrame, files: int, pos_col: str = "pos") -> DataFrame:
+    """Rows of :func:`with_global_position` in ``files`` partitions, each a contiguous run of ``pos_col``.
+
+    For one file, its task takes the partitions one after another.  They are in order already, so it need not hold and
+    sort all rows.
+    """
+    if files == 1:
+        return positioned.coalesce(1)
+    return positioned.repartitionByRange(files, pos_col).sortWithinPartitions(pos_col)
 
 
 def merge_text(df: DataFrame, order: Sequence[Column | str], path: str, files: int = 1,

@@ -177,3 +177,17 @@ def test_corpus_append_equals_merge_for_any_cut(spark, sf_small):
     for cut in (dt.datetime(2000, 1, 1), dt.datetime(2026, 3, 4, 12, 0), dt.datetime(2100, 1, 1)):
         appended = [r.value for r in corpus.corpus_append(spark, sf_small, cut=cut).orderBy("pos").collect()]
         assert appended == merged
+
+
+def test_one_merged_file_needs_no_sort_of_all_lines(spark, scratch):
+    from tessera.operators.ordering import with_global_position
+    from tessera.sources.files import in_runs
+
+    lines = spark.range(0, 5000, 1, 8).selectExpr("(id * 7919) % 5000 AS n", "CAST((id * 7919) % 5000 AS STRING) AS value")
+    placed = with_global_position(lines, ["n"], partitions=7)
+    assert "Sort [pos" in in_runs(placed, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [pos" not in in_runs(placed, 1)._jdf.queryExecution().executedPlan().toString()
+    merge_text(lines, ["n"], f"{scratch}/one")
+    (name,) = [f for f in os.listdir(f"{scratch}/one") if f.startswith("part-")]
+    with open(f"{scratch}/one/{name}") as f:
+        assert f.read().split() == [str(n) for n in range(5000)]
