@@ -68,7 +68,7 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int, rank_col: str =
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*cols)).cast("int"))
 
 
-def top_per_key(df: DataFrame, key: str, order: Sequence[Column | str], k: int, rank_col: str = "rank") -> DataFrame:
+def top_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each ``key`` in ``order``, with ``rank_col`` 1..k.
 
     Tasks drop what can't be among a key's first ``k`` before the shuffle, so a common key stays small.

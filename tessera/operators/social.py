@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import WHITESPACE_RUN
-from tessera.operators.ordering import top_per_key
-from tessera.operators.skew import balanced_join
+from tessera.operators.overlap import most_in_common
 from tessera.session import checkpoint
 
 
@@ -112,20 +111,14 @@ def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     """For each user the ``k`` users who share most friends with them: ``(user_id, rank, suggested_id, n_common)``.
 
     ``edges`` are distinct ``(user_id, friend_id)``.  Friends list each other; users of whom one lists the other are
-    not suggested.  The pairs that a hub's friends make are spread over many tasks and counted before the shuffle.
+    not suggested.
     """
     listed = checkpoint(friend_pairs(edges))
-    ends = F.explode(F.array(F.struct(F.col("user_a").alias("id"), F.col("user_b").alias("via")),
-                             F.struct(F.col("user_b").alias("id"), F.col("user_a").alias("via"))))
-    friends = listed.where("both").select(ends.alias("e")).select("e.*")
-    shared = (balanced_join(friends.withColumnRenamed("id", "user_a"), friends.withColumnRenamed("id", "user_b"), "via")
-              .where("user_a < user_b").groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n_common"))
-              .join(listed, ["user_a", "user_b"], "left_anti"))
-    sides = F.explode(F.array(F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("suggested_id")),
-                              F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("suggested_id"))))
-    best = top_per_key(shared.select(sides.alias("s"), "n_common").select("s.*", "n_common"), "user_id",
-                       [F.col("n_common").desc(), F.col("suggested_id")], k)
-    return best.select("user_id", "rank", "suggested_id", "n_common")
+    ends = F.explode(F.array(F.struct(F.col("user_a").alias("item"), F.col("user_b").alias("other")),
+                             F.struct(F.col("user_b").alias("item"), F.col("user_a").alias("other"))))
+    both_ways = listed.select(ends.alias("e"), "both").select("e.*", "both")
+    best = most_in_common(both_ways.where("both"), "item", "other", k, barred=both_ways.select("item", "other"))
+    return best.withColumnsRenamed({"item": "user_id", "other": "suggested_id", "n": "n_common"})
 
 
 def mutual_friends_lines(result: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ordering, relational
-from tessera.operators.skew import balanced_join
+from tessera.operators.overlap import most_in_common
 from tessera.session import fresh_dir
 from tessera.sources import catalog
 from tessera.sources.catalog import drop_header_rows
@@ -117,15 +117,11 @@ def latest_rating_upsert(spark: SparkSession, data_dir: str, table: str | None =
 def movie_also_liked(spark: SparkSession, data_dir: str, k: int = 10, least: float = 4.0) -> DataFrame:
     """For each movie the ``k`` others that most of its fans like too: ``(movie_id, rank, other_id, n_both, title)``.
 
-    A user likes a movie whose current rating is at least ``least``.  Users with many likes are spread over tasks.
+    A user likes a movie whose current rating is at least ``least``.
     """
-    likes = latest_rating_upsert(spark, data_dir).where(F.col("rating") >= least).select("user_id", "movie_id")
-    both = (balanced_join(likes, likes.withColumnRenamed("movie_id", "other_id"), "user_id").where("movie_id < other_id")
-            .groupBy("movie_id", "other_id").agg(F.count(F.lit(1)).alias("n_both")))
-    sides = F.explode(F.array(F.struct("movie_id", "other_id"),
-                              F.struct(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"))))
-    best = ordering.top_per_key(both.select(sides.alias("p"), "n_both").select("p.*", "n_both"), "movie_id",
-                                [F.col("n_both").desc(), F.col("other_id")], k)
+    likes = latest_rating_upsert(spark, data_dir).where(F.col("rating") >= least)
+    best = (most_in_common(likes, "movie_id", "user_id", k)
+            .withColumnsRenamed({"item": "movie_id", "other": "other_id", "n": "n_both"}))
     names = (read_table(spark, data_dir, "movie_titles").select(F.col("movie_id").alias("_id"), "title")
              .dropDuplicates(["_id"]))
     return (best.join(names, F.col("other_id").cast("string") == F.col("_id"), "left")
